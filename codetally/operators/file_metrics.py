@@ -182,14 +182,15 @@ def loop_height_histogram(loops: DataFrame) -> DataFrame:
     return hist.where(F.col("n") > 0)
 
 
-def line_shingles(parsed: DataFrame) -> DataFrame:
+def line_shingles(parsed: DataFrame, with_repository: bool = False) -> DataFrame:
     """Every run of four consecutive code lines of each ok file, joined with
     no separator; ``pos`` is the run's first line."""
+    keys = ["file_id", "repository_url"] if with_repository else ["file_id"]
     per_file = (
         parsed.where(F.col("status") == "ok")
-        .select("file_id", T.code_lines("cleaned").alias("code"))
-        .select("file_id", T.shingles("code").alias("w"))
+        .select(*keys, T.code_lines("cleaned").alias("code"))
+        .select(*keys, T.shingles("code").alias("w"))
         .dropDuplicates(["file_id"])
     )
-    rows = per_file.select("file_id", F.posexplode("w").alias("pos0", "shingle"))
-    return rows.select("file_id", (F.col("pos0") + 1).cast("int").alias("pos"), "shingle")
+    rows = per_file.select(*keys, F.posexplode("w").alias("pos0", "shingle"))
+    return rows.select(*keys, (F.col("pos0") + 1).cast("int").alias("pos"), "shingle")

@@ -50,3 +50,24 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores * 2, key)
     return df
+
+
+def with_row_number(df: DataFrame, order_col: str, name: str = "seq", start: int = 1) -> DataFrame:
+    """Add a dense 1-based rank of ``order_col`` (unique values) without a
+    single-partition window: range-sort, count rows per sorted partition,
+    turn the counts into offsets (one small row per partition), join back."""
+    from pyspark.sql import Window
+
+    ordered = df.orderBy(order_col).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_rid"),
+    )
+    parts = ordered.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    j = ordered.join(bounded_broadcast(offsets), "_part")
+    rank = F.col("_offset") + F.col("_rid") - F.col("_first") + F.lit(start)
+    return j.select(*df.columns, rank.cast("long").alias(name))
