@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codetally.functions import text as T
+from codetally.functions.sql_text import duckdb_strip
 
 PYTHON_EXT = ".py"
 
@@ -134,3 +135,20 @@ def comment_line_filter(files: DataFrame) -> DataFrame:
         F.col("x.orig_pos").alias("orig_pos"),
         F.col("x.line").alias("line"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+EXTENSION_FILTER_SQL = f"""
+SELECT DISTINCT file_id, repository_url, path
+FROM source_files
+WHERE entry_type = 'file' AND path IS NOT NULL AND ends_with({duckdb_strip('path')}, '.py')
+"""
+
+SOURCE_FILE_VALIDATION_SQL = f"""
+SELECT DISTINCT file_id, repository_url, path,
+  CASE WHEN path IS NULL OR fetch_error IS NOT NULL THEN 'fetch_failed'
+       WHEN entry_type = 'symlink' THEN 'symlink'
+       WHEN NOT (entry_type = 'file' AND ends_with({duckdb_strip('path')}, '.py')) THEN 'not_python'
+  END AS reason
+FROM source_files
+"""

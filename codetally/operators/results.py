@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codetally.functions import text as T
+from codetally.functions.sql_text import duckdb_strip
 
 # Report keys as they appear in JSON, in their fixed order, with the
 # column each one maps to.
@@ -109,3 +110,51 @@ def pending_urls(url_queue: DataFrame, result_messages: DataFrame) -> DataFrame:
         F.min("msg_id").alias("first_msg_id"), F.count("*").cast("long").alias("n_messages")
     )
     return per_url.join(done, "repository_url", "left_anti")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+URL_NORMALIZE_SQL = f"""
+SELECT msg_id, {duckdb_strip('try(decode(body))')} AS repository_url FROM url_queue
+"""
+
+_VALID_RESULT = """
+  coalesce(json_type(j) = 'OBJECT'
+  AND json_type(j, '$.repository_url') = 'VARCHAR'
+  AND json_type(j, '$."number of lines"') IN ('BIGINT', 'UBIGINT')
+  AND json_type(j, '$.libraries') = 'ARRAY'
+  AND coalesce(list_bool_and(list_transform(
+        json_extract(j, '$.libraries[*]'), lambda x: json_type(x) = 'VARCHAR')), true)
+  AND json_type(j, '$."nesting factor"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(j, '$."code duplication"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(j, '$."average parameters"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(j, '$."average variables"') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
+"""
+
+_PARSED = "(SELECT *, try_cast(body AS JSON) AS j FROM result_messages)"
+
+REPORT_FROM_JSON_SQL = f"""
+WITH m AS (SELECT delivery_tag, j, ({_VALID_RESULT}) AS ok FROM {_PARSED})
+SELECT delivery_tag,
+  CASE WHEN ok THEN 'ok' ELSE 'invalid' END AS status,
+  CASE WHEN ok THEN json_extract_string(j, '$.repository_url') END AS repository_url,
+  CASE WHEN ok THEN json_extract(j, '$."number of lines"')::BIGINT END AS number_of_lines,
+  CASE WHEN ok THEN json_extract_string(j, '$.libraries[*]') END AS libraries,
+  CASE WHEN ok THEN json_extract(j, '$."nesting factor"')::DOUBLE END AS nesting_factor,
+  CASE WHEN ok THEN json_extract(j, '$."code duplication"')::DOUBLE END AS code_duplication,
+  CASE WHEN ok THEN json_extract(j, '$."average parameters"')::DOUBLE END AS average_parameters,
+  CASE WHEN ok THEN json_extract(j, '$."average variables"')::DOUBLE END AS average_variables
+FROM m
+"""
+
+PENDING_URLS_SQL = f"""
+WITH q AS (
+  SELECT msg_id, {duckdb_strip('try(decode(body))')} AS repository_url FROM url_queue),
+done AS (
+  SELECT DISTINCT json_extract_string(j, '$.repository_url') AS repository_url
+  FROM {_PARSED} WHERE {_VALID_RESULT})
+SELECT repository_url, min(msg_id) AS first_msg_id, count(*)::BIGINT AS n_messages
+FROM q
+WHERE repository_url IS NOT NULL AND repository_url <> ''
+  AND repository_url NOT IN (SELECT repository_url FROM done)
+GROUP BY repository_url
+"""
