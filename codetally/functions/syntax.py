@@ -38,23 +38,33 @@ _FOLLOWED = {
     ast.FunctionDef: ("body",),
 }
 
-_BLOCK_NODES = (ast.If, ast.While, ast.For, ast.FunctionDef)
 
+# Fields holding only operator and context singletons (Load, Add, Eq, ...):
+# they have no line number and no children, so they never change a metric.
+_SINGLETON_FIELDS = frozenset(("ctx", "op", "ops"))
+_FIELD_CACHE: dict[type, tuple[str, ...]] = {}
 
-def _children(node: ast.AST, fields) -> list[ast.AST]:
-    out = []
-    for name in fields:
-        value = getattr(node, name, None)
-        if isinstance(value, ast.AST):
-            out.append(value)
-        elif isinstance(value, list):
-            out.extend(v for v in value if isinstance(v, ast.AST))
-    return out
+
+def _fields_of(t: type) -> tuple[str, ...]:
+    fields = _FIELD_CACHE.get(t)
+    if fields is None:
+        followed = _FOLLOWED.get(t)
+        fields = followed if followed is not None else tuple(
+            f for f in t._fields if f not in _SINGLETON_FIELDS
+        )
+        _FIELD_CACHE[t] = fields
+    return fields
 
 
 def _reached_children(node: ast.AST) -> list[ast.AST]:
-    fields = _FOLLOWED.get(type(node))
-    return _children(node, fields if fields is not None else node._fields)
+    kids = []
+    for name in _fields_of(type(node)):
+        value = getattr(node, name, None)
+        if isinstance(value, list):
+            kids.extend(v for v in value if isinstance(v, ast.AST))
+        elif isinstance(value, ast.AST):
+            kids.append(value)
+    return kids
 
 
 def assignment_variables(node: ast.AST) -> int:
@@ -66,6 +76,8 @@ def assignment_variables(node: ast.AST) -> int:
 
 
 _ASSIGN_KIND = {ast.Assign: "assign", ast.AnnAssign: "annassign", ast.AugAssign: "augassign"}
+_RECORDED = (ast.Import, ast.ImportFrom, ast.FunctionDef, ast.Assign, ast.AnnAssign, ast.AugAssign)
+_COMPREHENSIONS = (ast.ListComp, ast.SetComp, ast.DictComp, ast.GeneratorExp)
 
 
 def coded_facts(text: str) -> dict:
@@ -79,53 +91,63 @@ def coded_facts(text: str) -> dict:
     assigns: list[dict] = []
     loops: list[dict] = []
     comprehensions: list[dict] = []
-    hp: dict[int, tuple[int, int]] = {}
 
-    # Iterative post-order walk over reached nodes only.
-    stack: list[tuple[ast.AST, bool]] = [(tree, False)]
+    # Pass 1, pre-order over reached nodes: line numbers, facts, and each
+    # inner node with its reached children.  A parent always comes before
+    # its children, so pass 2 can fold heights over the list in reverse.
+    order: list[tuple[ast.AST, list[ast.AST]]] = []
+    stack: list[ast.AST] = [tree]
+    pop, push, add_line = stack.pop, stack.extend, lines.add
     while stack:
-        node, done = stack.pop()
-        if not done:
-            lineno = getattr(node, "lineno", None)
-            if lineno is not None:
-                lines.add(lineno)
+        node = pop()
+        lineno = getattr(node, "lineno", None)
+        if lineno is not None:
+            add_line(lineno)
+        if isinstance(node, _RECORDED):
             _record(node, imports, functions, assigns)
-            stack.append((node, True))
-            for child in reversed(_reached_children(node)):
-                stack.append((child, False))
-            continue
+        elif isinstance(node, _COMPREHENSIONS):
+            for ordinal, gen in enumerate(node.generators, 1):
+                comprehensions.append({
+                    "lineno": gen.target.lineno, "col": gen.target.col_offset,
+                    "ord": ordinal, "height": 1,
+                })
         kids = _reached_children(node)
-        if isinstance(node, ast.comprehension):
-            hp[id(node)] = (1, 1)
-        elif isinstance(node, _BLOCK_NODES):
-            stmts = kids
-            heights = [hp[id(s)][0] for s in stmts]
-            top = max(heights, default=0)
-            shown = max(heights[:-1] + [hp[id(stmts[-1])][1]]) if stmts else 0
-            if isinstance(node, ast.For):
+        if kids:
+            order.append((node, kids))
+            push(kids)
+
+    # Pass 2: bottom-up fold of (h, p); absent entries are 0.
+    height: dict[int, int] = {}
+    shown: dict[int, int] = {}
+    for node, kids in reversed(order):
+        t = type(node)
+        if t is ast.comprehension:
+            height[id(node)] = shown[id(node)] = 1
+        elif t in _FOLLOWED:
+            hs = [height.get(id(k), 0) for k in kids]
+            top = max(hs)
+            through = max(max(hs[:-1], default=0), shown.get(id(kids[-1]), 0))
+            if t is ast.For:
                 absorbed = [
-                    hp[id(s)][0] for s in stmts
-                    if hp[id(s)][0] > 0 and not isinstance(s, ast.Assign)
+                    h for k, h in zip(kids, hs) if h > 0 and type(k) is not ast.Assign
                 ]
                 loops.append({
                     "lineno": node.lineno, "col": node.col_offset,
                     "height": top + 1, "absorbed": absorbed,
                 })
-                hp[id(node)] = (top + 1, shown)
-            else:
-                hp[id(node)] = (top, shown)
+                top += 1
+            if top:
+                height[id(node)] = top
+            if through:
+                shown[id(node)] = through
         else:
             h = 0
-            for c in kids:
-                ch, cp = hp[id(c)]
-                h = max(h, ch if isinstance(c, ast.FunctionDef) else cp)
-            hp[id(node)] = (h, h)
-        if isinstance(node, (ast.ListComp, ast.SetComp, ast.DictComp, ast.GeneratorExp)):
-            for ordinal, gen in enumerate(node.generators, 1):
-                comprehensions.append({
-                    "lineno": gen.target.lineno, "col": gen.target.col_offset,
-                    "ord": ordinal, "height": 1,
-                })
+            for k in kids:
+                v = height.get(id(k), 0) if type(k) is ast.FunctionDef else shown.get(id(k), 0)
+                if v > h:
+                    h = v
+            if h:
+                height[id(node)] = shown[id(node)] = h
 
     loops.sort(key=lambda r: (r["lineno"], r["col"]))
     return {

@@ -186,9 +186,9 @@ def line_shingles(parsed: DataFrame, with_repository: bool = False) -> DataFrame
     """Every run of four consecutive code lines of each ok file, joined with
     no separator; ``pos`` is the run's first line."""
     keys = ["file_id", "repository_url"] if with_repository else ["file_id"]
+    # NULL code lines for non-ok files instead of a row filter (see facts._view).
     per_file = (
-        parsed.where(F.col("status") == "ok")
-        .select(*keys, T.code_lines("cleaned").alias("code"))
+        parsed.select(*keys, F.when(F.col("status") == "ok", T.code_lines("cleaned")).alias("code"))
         .select(*keys, T.shingles("code").alias("w"))
         .dropDuplicates(["file_id"])
     )

@@ -298,10 +298,13 @@ def refetch_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 # Documented metrics ---------------------------------------------------------
 
-def _documented(spark: SparkSession, folder: str) -> DataFrame:
+def _documented(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Documented metrics per repository.  The per-file facts are written
+    once, since both the numeric totals and the libraries read them."""
+    out_dir = out_dir or new_work_dir(spark, "documented")
     source_files = _t(spark, folder, "source_files")
     entries = spread(P.python_files(source_files, dedup=False), "file_id")
-    docs = D.documented_files(D.parse_documented(entries))
+    docs = write_table(D.documented_files(D.parse_documented(entries)), f"{out_dir}/documented_files")
     return D.documented_metrics(docs, P.extension_filter(source_files), _t(spark, folder, "stdlib_modules"))
 
 
@@ -337,5 +340,5 @@ def documented_variables(spark: SparkSession, folder: str) -> DataFrame:
 def repo_report_documented(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per line of the URL list, the report with the documented metrics."""
     out_dir = out_dir or new_work_dir(spark, "repo_report_documented")
-    report = D.documented_report(_t(spark, folder, "repo_urls"), _documented(spark, folder))
+    report = D.documented_report(_t(spark, folder, "repo_urls"), _documented(spark, folder, out_dir))
     return write_table(report, f"{out_dir}/report")
