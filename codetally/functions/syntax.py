@@ -29,6 +29,8 @@ is not a plain assignment.
 from __future__ import annotations
 
 import ast
+import re
+import typing
 
 # Fields walked for the nodes that do not follow all of their children.
 _FOLLOWED = {
@@ -39,19 +41,32 @@ _FOLLOWED = {
 }
 
 
-# Fields holding only operator and context singletons (Load, Add, Eq, ...):
+# Node classes whose instances are shared singletons (Load, Add, Eq, ...):
 # they have no line number and no children, so they never change a metric.
-_SINGLETON_FIELDS = frozenset(("ctx", "op", "ops"))
+_SINGLETONS = (ast.expr_context, ast.operator, ast.cmpop, ast.unaryop, ast.boolop)
 _FIELD_CACHE: dict[type, tuple[str, ...]] = {}
 
 
+def _holds_nodes(annotation) -> bool:
+    """Whether a field annotation admits syntax nodes other than singletons."""
+    if isinstance(annotation, type):
+        return issubclass(annotation, ast.AST) and not issubclass(annotation, _SINGLETONS)
+    return any(_holds_nodes(a) for a in typing.get_args(annotation))
+
+
 def _fields_of(t: type) -> tuple[str, ...]:
+    """The followed fields of a node class that can hold child nodes."""
     fields = _FIELD_CACHE.get(t)
     if fields is None:
         followed = _FOLLOWED.get(t)
-        fields = followed if followed is not None else tuple(
-            f for f in t._fields if f not in _SINGLETON_FIELDS
-        )
+        if followed is not None:
+            fields = followed
+        else:
+            types = getattr(t, "_field_types", None)
+            if types is None:
+                fields = tuple(f for f in t._fields if f not in ("ctx", "op", "ops"))
+            else:
+                fields = tuple(f for f in t._fields if _holds_nodes(types.get(f)))
         _FIELD_CACHE[t] = fields
     return fields
 
@@ -67,6 +82,14 @@ def _reached_children(node: ast.AST) -> list[ast.AST]:
     return kids
 
 
+# Parser line boundaries: line numbers in the tree count these.
+_SOURCE_LINE_BREAK = re.compile("\r\n|\r|\n")
+
+
+def _source_lines(text: str) -> list[str]:
+    return _SOURCE_LINE_BREAK.split(text) if "\r" in text else text.split("\n")
+
+
 def assignment_variables(node: ast.AST) -> int:
     """Variable count of an assignment: 1 per target, a tuple target counting
     its top-level elements; annotated and augmented assignments count 1."""
@@ -95,14 +118,29 @@ def coded_facts(text: str) -> dict:
     # Pass 1, pre-order over reached nodes: line numbers, facts, and each
     # inner node with its reached children.  A parent always comes before
     # its children, so pass 2 can fold heights over the list in reverse.
+    #
+    # Expressions follow all their fields, and only a comprehension inside
+    # one gives it a height.  So an expression that fits on one line whose
+    # source line has no "for" (every comprehension has one) adds just its
+    # line: all of its descendants start on that line and have height 0.
+    source = _source_lines(text)
+    n_source = len(source)
     order: list[tuple[ast.AST, list[ast.AST]]] = []
     stack: list[ast.AST] = [tree]
     pop, push, add_line = stack.pop, stack.extend, lines.add
+    expr = ast.expr
     while stack:
         node = pop()
         lineno = getattr(node, "lineno", None)
         if lineno is not None:
             add_line(lineno)
+            if (
+                isinstance(node, expr)
+                and node.end_lineno == lineno
+                and lineno <= n_source
+                and "for" not in source[lineno - 1]
+            ):
+                continue
         if isinstance(node, _RECORDED):
             _record(node, imports, functions, assigns)
         elif isinstance(node, _COMPREHENSIONS):
@@ -186,8 +224,14 @@ def _record(node, imports, functions, assigns) -> None:
         })
 
 
+# Fields that hold statements.  Every fact of the documented metrics comes
+# from a statement (imports, definitions, assignments, loops), and statements
+# sit only in these fields, never inside expressions.
+_STATEMENT_FIELDS = ("body", "orelse", "finalbody", "handlers", "cases")
+
+
 def documented_facts(tree: ast.AST) -> dict:
-    """Facts over every node of a parsed tree, reached or not.
+    """Facts over every statement of a parsed tree, reached or not.
 
     ``packages``: first dotted component of each absolute import's module.
     ``params``: all parameters of each ``def`` and ``async def``.
@@ -197,42 +241,43 @@ def documented_facts(tree: ast.AST) -> dict:
     packages: list[str] = []
     params: list[int] = []
     n_vars = 0
-    chain: dict[int, int] = {}
-    outermost: list[ast.AST] = []
+    nest_depths: list[int] = []
     loop_types = (ast.For, ast.AsyncFor)
 
-    stack: list[tuple[ast.AST, bool, bool]] = [(tree, False, False)]
+    # (node, loops enclosing it and itself, index of its outermost loop)
+    stack: list[tuple[ast.AST, int, int]] = [(tree, 0, -1)]
     while stack:
-        node, done, inside_loop = stack.pop()
-        is_loop = isinstance(node, loop_types)
-        if not done:
-            if isinstance(node, ast.Import):
-                packages.extend(a.name.split(".", 1)[0] for a in node.names)
-            elif isinstance(node, ast.ImportFrom):
-                if not node.level and node.module:
-                    packages.append(node.module.split(".", 1)[0])
-            elif isinstance(node, (ast.FunctionDef, ast.AsyncFunctionDef)):
-                a = node.args
-                params.append(
-                    len(a.posonlyargs) + len(a.args) + len(a.kwonlyargs)
-                    + (a.vararg is not None) + (a.kwarg is not None)
-                )
-            elif type(node) in _ASSIGN_KIND:
-                n_vars += assignment_variables(node)
-            if is_loop and not inside_loop:
-                outermost.append(node)
-            stack.append((node, True, inside_loop))
-            for child in ast.iter_child_nodes(node):
-                stack.append((child, False, inside_loop or is_loop))
-            continue
-        deepest = max((chain.get(id(c), 0) for c in ast.iter_child_nodes(node)), default=0)
-        chain[id(node)] = deepest + 1 if is_loop else deepest
+        node, depth, top = stack.pop()
+        if isinstance(node, loop_types):
+            depth += 1
+            if depth == 1:
+                top = len(nest_depths)
+                nest_depths.append(1)
+            elif depth > nest_depths[top]:
+                nest_depths[top] = depth
+        elif isinstance(node, ast.Import):
+            packages.extend(a.name.split(".", 1)[0] for a in node.names)
+        elif isinstance(node, ast.ImportFrom):
+            if not node.level and node.module:
+                packages.append(node.module.split(".", 1)[0])
+        elif isinstance(node, (ast.FunctionDef, ast.AsyncFunctionDef)):
+            a = node.args
+            params.append(
+                len(a.posonlyargs) + len(a.args) + len(a.kwonlyargs)
+                + (a.vararg is not None) + (a.kwarg is not None)
+            )
+        elif type(node) in _ASSIGN_KIND:
+            n_vars += assignment_variables(node)
+        for name in _STATEMENT_FIELDS:
+            value = getattr(node, name, None)
+            if isinstance(value, list):
+                stack.extend((child, depth, top) for child in value)
 
     return {
         "packages": packages,
         "params": params,
         "n_vars": n_vars,
-        "nest_depths": [chain[id(n)] for n in outermost],
+        "nest_depths": nest_depths,
     }
 
 

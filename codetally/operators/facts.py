@@ -10,6 +10,8 @@ each) and all aggregates are then plain DataFrame work.
 from __future__ import annotations
 
 import ast
+import contextlib
+import gc
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +42,20 @@ _CODED_ARROW = pa.struct([
 CODED_FACTS = from_arrow_type(_CODED_ARROW)
 
 
+@contextlib.contextmanager
+def _no_cyclic_gc():
+    """Pause the cyclic garbage collector for one batch.  Syntax trees hold
+    no reference cycles, yet their millions of small objects would trigger
+    many full collections; reference counting still frees every tree."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 def _coded_one(text):
     if text is None:
         return None
@@ -54,7 +70,9 @@ def _coded_one(text):
 @F.arrow_udf(CODED_FACTS)
 def coded_facts_udf(texts: pa.Array) -> pa.Array:
     """Facts of the reached syntax nodes of each cleaned text; NULL in, NULL out."""
-    return pa.array([_coded_one(t) for t in texts.to_pylist()], type=_CODED_ARROW)
+    with _no_cyclic_gc():
+        rows = [_coded_one(t) for t in texts.to_pylist()]
+    return pa.array(rows, type=_CODED_ARROW)
 
 
 # Documented facts: every node counts, reached or not.
@@ -101,7 +119,8 @@ def documented_facts_udf(plain: pa.Array, rewritten: pa.Array) -> pa.Array:
     ``plain`` is NULL when it equals ``rewritten``, so a file without print
     statements is sent and parsed once; ``variant`` tells which text parsed
     (NULL when neither did)."""
-    rows = [_documented_one(p, r) for p, r in zip(plain.to_pylist(), rewritten.to_pylist())]
+    with _no_cyclic_gc():
+        rows = [_documented_one(p, r) for p, r in zip(plain.to_pylist(), rewritten.to_pylist())]
     return pa.array(rows, type=_DOCUMENTED_ARROW)
 
 
@@ -126,7 +145,9 @@ NODES = from_arrow_type(_NODE_ARROW)
 @F.arrow_udf(NODES)
 def syntax_nodes_udf(texts: pa.Array) -> pa.Array:
     """Every syntax-tree node of each cleaned text, linked to its parent."""
-    return pa.array([_nodes_one(t) for t in texts.to_pylist()], type=_NODE_ARROW)
+    with _no_cyclic_gc():
+        rows = [_nodes_one(t) for t in texts.to_pylist()]
+    return pa.array(rows, type=_NODE_ARROW)
 
 
 def parse_coded(cleaned: DataFrame) -> DataFrame:
