@@ -26,6 +26,7 @@ _i32, _str, _bool = pa.int32(), pa.string(), pa.bool_()
 # module imports on executors without a Spark session.
 _CODED_ARROW = pa.struct([
     ("status", _str),
+    ("error", pa.struct([("kind", _str), ("message", _str), ("lineno", _i32), ("col", _i32)])),
     ("num_lines", _i32),
     ("imports", pa.list_(pa.struct([
         ("lineno", _i32), ("col", _i32), ("ord", _i32), ("is_from", _bool),
@@ -56,13 +57,22 @@ def _no_cyclic_gc():
             gc.enable()
 
 
+def parse_error(exc: Exception) -> dict:
+    """Kind, message and position of a failed parse (position NULL when the
+    parser gives none)."""
+    if isinstance(exc, SyntaxError):
+        return {"kind": type(exc).__name__, "message": exc.msg, "lineno": exc.lineno,
+                "col": exc.offset}
+    return {"kind": type(exc).__name__, "message": str(exc), "lineno": None, "col": None}
+
+
 def _coded_one(text):
     if text is None:
         return None
     try:
         facts = syntax.coded_facts(text)
-    except (SyntaxError, ValueError, RecursionError, MemoryError):
-        return {"status": "syntax_error"}
+    except (SyntaxError, ValueError, RecursionError, MemoryError) as exc:
+        return {"status": "syntax_error", "error": parse_error(exc)}
     facts["status"] = "ok" if facts["num_lines"] > 0 else "no_code"
     return facts
 
@@ -160,6 +170,21 @@ def parse_coded(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def parse_failures(parsed: DataFrame) -> DataFrame:
+    """One row per distinct file that does not parse, with the parser's
+    error kind, message and position."""
+    # As in _view: no row filter on the parse output before the dedup.
+    failed = F.col("status") == "syntax_error"
+    per_file = parsed.select(
+        "file_id", "repository_url", "path", F.when(failed, F.col("facts.error")).alias("e")
+    ).dropDuplicates(["file_id"])
+    return per_file.where(F.col("e").isNotNull()).select(
+        "file_id", "repository_url", "path",
+        F.col("e.kind").alias("error_kind"), F.col("e.message").alias("message"),
+        F.col("e.lineno").alias("lineno"), F.col("e.col").alias("col"),
+    )
+
+
 def _view(parsed: DataFrame, field: str, columns: list[str]) -> DataFrame:
     # Copies of a file carry identical facts: drop them on the compact
     # (file_id, array) rows, never on the rows holding the file contents.

@@ -112,6 +112,12 @@ def reached_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return X.reached_nodes(syntax_nodes(spark, folder))
 
 
+def file_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Python file that does not parse, the parser's error and where,
+    so that broken landings can be triaged."""
+    return X.parse_failures(reports.parsed_files(spark, folder))
+
+
 def import_refs(spark: SparkSession, folder: str) -> DataFrame:
     return X.import_refs(reports.parsed_files(spark, folder))
 
@@ -342,3 +348,18 @@ def repo_report_documented(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "repo_report_documented")
     report = D.documented_report(_t(spark, folder, "repo_urls"), _documented(spark, folder, out_dir))
     return write_table(report, f"{out_dir}/report")
+
+
+def library_first_component_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Across the corpus, how many repositories use each external package
+    (first module component, documented definition)."""
+    return D.package_repo_counts(_documented(spark, folder))
+
+
+def repo_report_comparison(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per line of the URL list, the coded and the documented report side by
+    side with their differences, showing where the two definitions diverge."""
+    out_dir = out_dir or new_work_dir(spark, "repo_report_comparison")
+    coded = reports.repo_report(spark, folder, out_dir=f"{out_dir}/coded")
+    documented = repo_report_documented(spark, folder, out_dir=f"{out_dir}/documented")
+    return write_table(D.compare_reports(coded, documented), f"{out_dir}/comparison")

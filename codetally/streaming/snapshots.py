@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetally.operators.results import JSON_KEYS, REPORT_FIELDS, decode_body
-from codetally.session import with_row_number
+from codetally.session import bounded_broadcast, with_row_number
 
 MESSAGE_SCHEMA = (
     "delivery_tag BIGINT, body STRING, published_at TIMESTAMP, worker STRING, redelivered BOOLEAN"
@@ -77,7 +77,7 @@ def snapshot_writer(spark: SparkSession, out_dir: str, n: int):
 
 def _write_chunks(spark: SparkSession, out_dir: str, touched: DataFrame) -> None:
     """Rewrite the JSON array files of the touched chunks (each at most n rows)."""
-    rows = spark.read.parquet(f"{out_dir}/rows").join(F.broadcast(touched), "chunk")
+    rows = spark.read.parquet(f"{out_dir}/rows").join(bounded_broadcast(touched), "chunk")
     obj = F.to_json(F.struct(
         "seq", "delivery_tag", *[F.col(c).alias(k) for k, c in JSON_KEYS]
     ))
