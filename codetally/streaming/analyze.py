@@ -2,9 +2,14 @@
 
 The queue table is read with ``readStream``; ``trigger(availableNow=True)``
 drains what is queued and stops.  Each micro-batch looks up its messages'
-repositories in the landed files (a size-checked broadcast semi-join, so
-only those repositories are parsed), computes their reports exactly as the
-batch report does, and writes the rows to ``results/batch_id=<id>`` with
+repositories in the landed files, so only those repositories are parsed.
+A micro-batch naming at most ``PUSHED_LOOKUP_MAX`` repositories looks them
+up with a literal ``isin`` filter, which reaches the Parquet scan: when the
+landed files are written sorted by ``repository_url`` (see
+``codetally.sources.tables.write_landing``), row-group statistics skip all
+other repositories instead of reading the whole table per micro-batch.
+Larger micro-batches use a size-checked broadcast semi-join.  Each batch
+computes its reports exactly as the batch report does, and writes the rows to ``results/batch_id=<id>`` with
 overwrite.  A batch that is re-run after a stop therefore replaces its own
 output, and Spark's checkpoint decides which batches are still to run:
 no message is lost and none appears twice.
@@ -27,11 +32,27 @@ from codetally.session import bounded_broadcast
 QUEUE_SCHEMA = "msg_id BIGINT, body BINARY, published_at TIMESTAMP, redelivered BOOLEAN"
 
 
+# Largest number of repositories a micro-batch looks up with a pushed filter.
+PUSHED_LOOKUP_MAX = 1000
+
+
+def landed_rows_of(source_files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The landed rows of the repositories in ``wanted`` (``repository_url``).
+
+    At most ``PUSHED_LOOKUP_MAX`` names (checked by fetching one more) become
+    an ``isin`` filter pushed to the scan; more stay a semi-join."""
+    names = [r["repository_url"] for r in wanted.limit(PUSHED_LOOKUP_MAX + 1).collect()]
+    if len(names) <= PUSHED_LOOKUP_MAX:
+        return source_files.where(F.col("repository_url").isin(names))
+    joined = source_files.join(bounded_broadcast(wanted), "repository_url", "left_semi")
+    return joined.select(*source_files.columns)
+
+
 def analyze_messages(messages: DataFrame, source_files: DataFrame, stdlib: DataFrame) -> DataFrame:
     """Report rows for queued messages, one per message."""
     urls = queued_urls(messages)
     wanted = urls.select("repository_url").where(F.col("repository_url").isNotNull()).distinct()
-    landed = source_files.join(bounded_broadcast(wanted), "repository_url", "left_semi")
+    landed = landed_rows_of(source_files, wanted)
     parsed = X.parse_coded(P.cleaned_files(P.python_files(landed, dedup=False)))
     stats = M.file_stats(parsed, stdlib)
     return R.zero_filled(urls, R.repo_metrics(stats))
