@@ -152,3 +152,58 @@ SELECT DISTINCT file_id, repository_url, path,
   END AS reason
 FROM source_files
 """
+
+# The cleaning steps in DuckDB, as CTEs over the distinct Python files.
+# DuckDB's regular expressions have no lookahead, so the print rule is
+# spelled in two passes: the group starts with a non-space, or with a space
+# and then anything but 'e'; the one case left, a lone space at the end of
+# a line or text, is the second pass.  A match runs to the end of its line,
+# so the passes never meet.
+_SQL_LINE_BREAK = "\\r\\n|[\\n\\r\\x0b\\x0c\\x1c\\x1d\\x1e\\x{85}\\x{2028}\\x{2029}]"
+_CLEANING_CTES = f"""
+py AS (
+  SELECT DISTINCT file_id, content FROM source_files
+  WHERE entry_type = 'file' AND path IS NOT NULL AND ends_with({duckdb_strip('path')}, '.py')),
+rd AS (
+  SELECT file_id, regexp_replace(try(decode(content)), '\\r\\n?', chr(10), 'g') AS text FROM py),
+pr AS (
+  SELECT file_id, regexp_replace(
+    regexp_replace(text, 'print ([^ \\n][^\\n]*| [^e\\n][^\\n]*)', 'print(\\1)', 'g'),
+    'print  (\\n|$)', 'print( )\\1', 'g') AS text
+  FROM rd WHERE text IS NOT NULL),
+cl AS (
+  SELECT file_id, array_to_string(list_filter(
+    regexp_split_to_array(text, '{_SQL_LINE_BREAK}'), lambda x: {duckdb_strip('x')} <> ''), chr(10)) AS text
+  FROM pr),
+nl AS (
+  SELECT file_id, list_transform(string_split(text, chr(10)),
+    lambda x: replace({duckdb_strip('x')}, ' ', '')) AS l
+  FROM cl WHERE text <> ''),
+rows AS (
+  SELECT file_id, unnest(range(1, len(l) + 1))::INT AS pos, unnest(l) AS line FROM nl)
+"""
+
+FILE_TEXT_READ_SQL = f"""
+WITH {_CLEANING_CTES}
+SELECT file_id, text, CASE WHEN text IS NULL THEN 'decode_error' ELSE 'ok' END AS status FROM rd
+"""
+
+PRINT_REWRITE_SQL = f"WITH {_CLEANING_CTES} SELECT file_id, text FROM pr"
+
+BLANK_LINE_REMOVAL_SQL = f"""
+WITH {_CLEANING_CTES}
+SELECT file_id, text,
+  (CASE WHEN text = '' THEN 0 ELSE len(string_split(text, chr(10))) END)::BIGINT AS n_lines
+FROM cl
+"""
+
+EMPTY_FILE_FILTER_SQL = f"WITH {_CLEANING_CTES} SELECT file_id, text = '' AS is_empty FROM cl"
+
+LINE_NORMALIZE_SQL = f"WITH {_CLEANING_CTES} SELECT file_id, pos, line FROM rows"
+
+COMMENT_LINE_FILTER_SQL = f"""
+WITH {_CLEANING_CTES}
+SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY pos))::INT AS pos,
+  pos AS orig_pos, line
+FROM rows WHERE NOT starts_with(line, '#')
+"""
