@@ -55,14 +55,18 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 def with_row_number(df: DataFrame, order_col: str, name: str = "seq", start: int = 1) -> DataFrame:
     """Add a dense 1-based rank of ``order_col`` (unique values) without a
     single-partition window: range-sort, count rows per sorted partition,
-    turn the counts into offsets (one small row per partition), join back."""
+    turn the counts into offsets (one small row per partition), join back.
+
+    The partition and row ids are written once by a reliable checkpoint (to
+    the shared folder of ``spark.checkpoint.dir``): computed twice, the sort
+    could be split into partitions differently each time."""
     from pyspark.sql import Window
 
     ordered = df.orderBy(order_col).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_rid"),
-    )
+    ).checkpoint(eager=True)
     parts = ordered.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_rid").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
