@@ -158,3 +158,23 @@ WHERE repository_url IS NOT NULL AND repository_url <> ''
   AND repository_url NOT IN (SELECT repository_url FROM done)
 GROUP BY repository_url
 """
+
+RESULTS_UPSERT_SQL = f"""
+WITH m AS (
+  SELECT delivery_tag, published_at, j FROM {_PARSED} WHERE {_VALID_RESULT}),
+r AS (
+  SELECT json_extract_string(j, '$.repository_url') AS repository_url,
+    json_extract(j, '$."number of lines"')::BIGINT AS number_of_lines,
+    list_sort(list_distinct(json_extract_string(j, '$.libraries[*]'))) AS libraries,
+    json_extract(j, '$."nesting factor"')::DOUBLE AS nesting_factor,
+    json_extract(j, '$."code duplication"')::DOUBLE AS code_duplication,
+    json_extract(j, '$."average parameters"')::DOUBLE AS average_parameters,
+    json_extract(j, '$."average variables"')::DOUBLE AS average_variables,
+    delivery_tag, timezone('UTC', published_at) AS published_at,
+    row_number() OVER (PARTITION BY json_extract_string(j, '$.repository_url')
+                       ORDER BY published_at DESC, delivery_tag DESC) AS rk
+  FROM m)
+SELECT repository_url, number_of_lines, libraries, nesting_factor, code_duplication,
+  average_parameters, average_variables, delivery_tag, published_at
+FROM r WHERE rk = 1
+"""
