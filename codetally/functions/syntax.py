@@ -101,6 +101,11 @@ def assignment_variables(node: ast.AST) -> int:
 _ASSIGN_KIND = {ast.Assign: "assign", ast.AnnAssign: "annassign", ast.AugAssign: "augassign"}
 _RECORDED = (ast.Import, ast.ImportFrom, ast.FunctionDef, ast.Assign, ast.AnnAssign, ast.AugAssign)
 _COMPREHENSIONS = (ast.ListComp, ast.SetComp, ast.DictComp, ast.GeneratorExp)
+# Expressions and the statements that cannot contain other statements.
+_EXPRESSION_LIKE = (ast.expr,) + tuple(getattr(ast, name) for name in (
+    "Assign", "AugAssign", "AnnAssign", "Expr", "Return", "Delete", "Pass", "Break",
+    "Continue", "Raise", "Assert", "Import", "ImportFrom", "Global", "Nonlocal", "TypeAlias",
+) if hasattr(ast, name))
 
 
 def coded_facts(text: str) -> dict:
@@ -119,31 +124,35 @@ def coded_facts(text: str) -> dict:
     # inner node with its reached children.  A parent always comes before
     # its children, so pass 2 can fold heights over the list in reverse.
     #
-    # Expressions follow all their fields, and only a comprehension inside
-    # one gives it a height.  So an expression that fits on one line whose
+    # Expressions and simple statements hold only expressions, which follow
+    # all their fields; only a comprehension inside gives them a height, and
+    # none holds a recorded statement.  So one that fits on one line whose
     # source line has no "for" (every comprehension has one) adds just its
-    # line: all of its descendants start on that line and have height 0.
+    # line and its own fact: its descendants all start on that line and
+    # have height 0.
     source = _source_lines(text)
     n_source = len(source)
     order: list[tuple[ast.AST, list[ast.AST]]] = []
     stack: list[ast.AST] = [tree]
     pop, push, add_line = stack.pop, stack.extend, lines.add
-    expr = ast.expr
+    leaf_like = _EXPRESSION_LIKE
     while stack:
         node = pop()
         lineno = getattr(node, "lineno", None)
+        flat = False
         if lineno is not None:
             add_line(lineno)
-            if (
-                isinstance(node, expr)
+            flat = (
+                isinstance(node, leaf_like)
                 and node.end_lineno == lineno
                 and lineno <= n_source
                 and "for" not in source[lineno - 1]
-            ):
-                continue
+            )
         if isinstance(node, _RECORDED):
             _record(node, imports, functions, assigns)
-        elif isinstance(node, _COMPREHENSIONS):
+        if flat:
+            continue
+        if isinstance(node, _COMPREHENSIONS):
             for ordinal, gen in enumerate(node.generators, 1):
                 comprehensions.append({
                     "lineno": gen.target.lineno, "col": gen.target.col_offset,
