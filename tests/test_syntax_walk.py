@@ -97,6 +97,14 @@ TRICKY = [
     "try:\n    pass\nexcept (A,\n        B) as e:\n    for a in b:\n        for c in a:\n            pass\nfinally:\n    x = 1\n",
     "x = '''a\nfor b\n'''\n",
     "with open(a) as f, \\\n     open(b) as g:\n    pass\n",
+    "import os; x = [i for i in y]\n",
+    "if x: import os\n",
+    "def f(): return 1\n",
+    "class K: a = 1; b = (c,\n d)\n",
+    "x = 1; y = 2\nassert (a,\n        b)\ndel a, \\\n    b\n",
+    "from m import (a,\n    b)\nimport p.q as r, s\n",
+    "raise E(\n  [x for x in y])\n",
+    "return_ = 1\nglobal g\n",
 ]
 
 
