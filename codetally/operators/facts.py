@@ -197,6 +197,12 @@ def _view(parsed: DataFrame, field: str, columns: list[str]) -> DataFrame:
     return per_file.select("file_id", F.inline("items")).select("file_id", *columns)
 
 
+def imported_names(parsed: DataFrame) -> DataFrame:
+    """One row per name of each reached ``import`` or ``from ... import``
+    (one view of the imports array, so the parse is evaluated once)."""
+    return _view(parsed, "imports", ["name"])
+
+
 def import_refs(parsed: DataFrame) -> DataFrame:
     """One row per name of each reached ``import`` statement (dotted module name)."""
     return _view(parsed, "imports", ["lineno", "col", "ord", "name", "is_from"]).where(

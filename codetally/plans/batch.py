@@ -144,10 +144,7 @@ def comprehension_loops(spark: SparkSession, folder: str) -> DataFrame:
 
 def external_imports(spark: SparkSession, folder: str) -> DataFrame:
     """Imported names of each ok file that are not Python 2.7 modules."""
-    parsed = reports.parsed_files(spark, folder)
-    names = X.import_refs(parsed).select("file_id", "name").unionByName(
-        X.from_import_refs(parsed).select("file_id", "name")
-    )
+    names = X.imported_names(reports.parsed_files(spark, folder))
     return M.external_imports(names, _t(spark, folder, "stdlib_modules"))
 
 
