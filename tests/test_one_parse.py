@@ -33,3 +33,13 @@ def test_one_python_step(spark, data_dir, name):
 def test_file_stats_parse_once(spark, data_dir):
     df = reports.compute_file_stats(spark, os.path.join(data_dir, "sf0.001"))
     assert _python_steps(df) == 1
+
+
+def test_documented_parse_once(spark, data_dir):
+    from codetally.operators import documented as D
+    from codetally.operators import files as P
+    from codetally.sources.tables import read_table
+
+    source_files = read_table(spark, os.path.join(data_dir, "sf0.001"), "source_files")
+    docs = D.documented_files(D.parse_documented(P.python_files(source_files, dedup=False)))
+    assert _python_steps(docs) == 1
