@@ -306,7 +306,7 @@ def _documented(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     once, since both the numeric totals and the libraries read them."""
     out_dir = out_dir or new_work_dir(spark, "documented")
     source_files = _t(spark, folder, "source_files")
-    entries = spread(P.python_files(source_files, dedup=False), "file_id")
+    entries = P.files_to_parse(source_files)
     docs = write_table(D.documented_files(D.parse_documented(entries)), f"{out_dir}/documented_files")
     return D.documented_metrics(docs, P.extension_filter(source_files), _t(spark, folder, "stdlib_modules"))
 

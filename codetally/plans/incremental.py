@@ -17,7 +17,7 @@ from codetally.operators import facts as X
 from codetally.operators import file_metrics as M
 from codetally.operators import files as P
 from codetally.operators import repo_metrics as R
-from codetally.session import bounded_broadcast, spread, write_table
+from codetally.session import bounded_broadcast, write_table
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -69,7 +69,7 @@ def update_report(
     changed = new_rows.select("repository_url").distinct()
     landed = source_files.where(F.col("fetched_at") <= F.lit(top)) if top is not None else source_files
     touched = landed.join(bounded_broadcast(changed), "repository_url", "left_semi")
-    files = spread(P.python_files(touched, dedup=False), "file_id")
+    files = P.files_to_parse(touched)
     version = (_versions(spark, f"{state_dir}/report") or [0])[-1] + 1
     stats = write_table(
         M.file_stats(X.parse_coded(P.cleaned_files(files)), stdlib_modules),

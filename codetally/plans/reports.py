@@ -21,15 +21,15 @@ from codetally.operators import facts as X
 from codetally.operators import file_metrics as M
 from codetally.operators import files as P
 from codetally.operators import repo_metrics as R
-from codetally.session import new_work_dir, spread, write_table
+from codetally.session import new_work_dir, write_table
 from codetally.sources.tables import read_table
 
 
 def parsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every Python file entry (copies kept), cleaned and parsed once."""
+    """Every Python file entry, cleaned and parsed once (copies of a file
+    may remain; see ``files.files_to_parse``)."""
     source_files = read_table(spark, tables_dir, "source_files")
-    files = spread(P.python_files(source_files, dedup=False), "file_id")
-    return X.parse_coded(P.cleaned_files(files))
+    return X.parse_coded(P.cleaned_files(P.files_to_parse(source_files)))
 
 
 def compute_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
