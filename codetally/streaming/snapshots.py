@@ -27,6 +27,8 @@ MESSAGE_SCHEMA = (
     "delivery_tag BIGINT, body STRING, published_at TIMESTAMP, worker STRING, redelivered BOOLEAN"
 )
 SNAPSHOT_COLUMNS = ["seq", "chunk", "delivery_tag"] + REPORT_FIELDS
+# Largest number of chunks one batch rewrites with a pushed filter.
+PUSHED_CHUNKS_MAX = 1000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,17 +39,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _seen_so_far(spark: SparkSession, out_dir: str, batch_id: int) -> int:
-    """Messages numbered by earlier batches (their largest seq)."""
-    top = 0
-    for part in ("rows", "quarantine"):
-        path = f"{out_dir}/{part}"
-        if _exists(spark, path):
-            m = (
-                spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-                .agg(F.max("seq")).first()[0]
-            )
-            top = max(top, m or 0)
-    return top
+    """Messages numbered by earlier batches: the largest ``last_seq`` of
+    their progress rows (one tiny row per batch, so this does not grow with
+    the rows already written)."""
+    path = f"{out_dir}/progress"
+    if not _exists(spark, path):
+        return 0
+    m = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max("last_seq")).first()[0]
+    return m or 0
 
 
 def snapshot_writer(spark: SparkSession, out_dir: str, n: int):
@@ -66,18 +65,30 @@ def snapshot_writer(spark: SparkSession, out_dir: str, n: int):
             "seq", "chunk", "delivery_tag", *[F.col(f"r.{c}").alias(c) for c in REPORT_FIELDS]
         )
         accepted.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
+        top = numbered.agg(F.max("seq").alias("seq"), F.max(F.ceil(F.col("seq") / n)).alias("chunk")).first()
         chunks = decoded.select("chunk").distinct()
         _write_chunks(spark, out_dir, chunks)
-        last = decoded.agg(F.max("chunk")).first()[0]
-        if last is not None:
-            _write_manifests(spark, out_dir, int(last))
+        if top["chunk"] is not None:
+            _write_manifests(spark, out_dir, int(top["chunk"]))
+        # Written last: a batch re-run after a stop numbers from the same start.
+        last_seq = top["seq"] if top["seq"] is not None else start - 1
+        spark.createDataFrame([(int(last_seq),)], "last_seq BIGINT").write.mode("overwrite").parquet(
+            f"{out_dir}/progress/batch_id={batch_id}")
 
     return write
 
 
 def _write_chunks(spark: SparkSession, out_dir: str, touched: DataFrame) -> None:
     """Rewrite the JSON array files of the touched chunks (each at most n rows)."""
-    rows = spark.read.parquet(f"{out_dir}/rows").join(bounded_broadcast(touched), "chunk")
+    # A batch touches few chunks: as a literal filter they reach the scan,
+    # where each earlier batch's file (a narrow seq range) is skipped by its
+    # chunk statistics instead of reading every row written so far.
+    names = [r["chunk"] for r in touched.limit(PUSHED_CHUNKS_MAX + 1).collect()]
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    if len(names) <= PUSHED_CHUNKS_MAX:
+        rows = rows.where(F.col("chunk").isin(names))
+    else:
+        rows = rows.join(bounded_broadcast(touched), "chunk")
     obj = F.to_json(F.struct(
         "seq", "delivery_tag", *[F.col(c).alias(k) for k, c in JSON_KEYS]
     ))
