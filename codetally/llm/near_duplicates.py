@@ -29,6 +29,10 @@ LISTED = 24
 # A similar pair is missed with at most this probability.
 MISS = 1e-6
 
+# Classes of hashes whose parities bound the difference of two sets.
+PARITY_BITS = 1024
+
+FULL_SET = "n_shingles BIGINT, values ARRAY<BIGINT>, parity ARRAY<BIGINT>"
 SIGNATURE = "n_shingles BIGINT, digest_a BIGINT, digest_b BIGINT, sketch ARRAY<BIGINT>"
 
 
@@ -81,6 +85,30 @@ def signature(text: Column | str, size: int) -> Column:
     return sign(text)
 
 
+def _full_sets(texts: W.Texts, size: int) -> pa.StructArray:
+    values, offsets = shingle_sets(texts, size)
+    n = np.diff(offsets)
+    bits = np.repeat(np.arange(len(texts)), n) * PARITY_BITS + values % PARITY_BITS
+    odd = (np.bincount(bits, minlength=len(texts) * PARITY_BITS) & 1).astype(np.uint8)
+    longs = np.packbits(odd).view(np.int64)
+    ends = np.arange(len(texts) + 1, dtype=np.int32) * (PARITY_BITS // 64)
+    return pa.StructArray.from_arrays([
+        pa.array(n), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values)),
+        pa.ListArray.from_arrays(pa.array(ends), pa.array(longs)),
+    ], names=["n_shingles", "values", "parity"])
+
+
+def full_set(text: Column | str, size: int) -> Column:
+    """All shingle hashes of a text, and for each of ``PARITY_BITS`` classes of
+    hashes whether it holds an odd number (see ``FULL_SET``)."""
+
+    @F.arrow_udf(FULL_SET)
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_full_sets(part, size) for part in W.slices(texts)] or [_full_sets(W.EMPTY, size)])
+
+    return cut(text)
+
+
 def similar(a: Column | str, b: Column | str, size: int, min_percent: int) -> Column:
     """Whether two texts' full shingle sets reach the similarity."""
 
@@ -114,27 +142,73 @@ def least_common(drawn: int, min_percent: int) -> int:
     return drawn
 
 
-def _listings(sets: DataFrame, min_percent: int) -> DataFrame:
-    """``value, id, n_shingles``: the inverted lists.
+def _listings(sets: DataFrame, drawn: Column, common: Column) -> DataFrame:
+    """``value, id, n_shingles, alone``: the inverted lists of ``sets`` (``id,
+    n_shingles, values``).  ``alone`` counts the values that no one else has.
 
-    Similar documents have several listed values in common, so each may leave
-    out as many of its most frequent values less one, and they still meet.
-    That keeps passages which many documents quote out of the lists, except
-    those of documents that consist of little else."""
-    listed = sets.select("id", "n_shingles", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
+    Of their ``drawn`` values, similar documents have ``common`` or more in
+    common, so each may leave out as many of its most frequent values less one,
+    and they still meet.  That keeps passages which many documents quote out of
+    the lists, except those of documents that consist of little else."""
+    listed = sets.select("id", "n_shingles", F.explode("values").alias("value"))
     shared = listed.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
     per_id = (
         listed.join(shared, "value")
         .groupBy("id", "n_shingles")
         .agg(F.array_sort(F.collect_list(F.struct("frequency", "value"))).alias("values"))
+        .withColumn("alone", (drawn - F.size("values")).cast("bigint"))
     )
-    drawn = F.least(F.lit(LISTED), F.col("n_shingles"))
-    common = F.least(F.lit(least_common(LISTED, min_percent)),
-                     F.ceil(F.col("n_shingles") * min_percent / 100))
-    unshared = drawn - F.size("values")
-    take = F.greatest(F.lit(0), drawn - F.greatest(common, F.lit(1)) + 1 - unshared)
+    take = F.greatest(F.lit(0), drawn - F.greatest(common, F.lit(1)) + 1 - F.col("alone"))
     return per_id.select(
-        "id", "n_shingles", F.explode(F.slice("values", F.lit(1), take.cast("int"))["value"]).alias("value"))
+        "id", "n_shingles", "alone",
+        F.explode(F.slice("values", F.lit(1), take.cast("int"))["value"]).alias("value"))
+
+
+def _to_heads(lists: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of each list's head with its other members.  The head is who has
+    the fewest values alone: in a group of edited copies, the one that most of
+    the others are closest to."""
+    head = F.min(F.struct("alone", "id", "n_shingles")).alias("head")
+    heads = lists.groupBy("value").agg(head, F.count("*").alias("n")).where("n > 1").select("value", "head")
+    return lists.join(heads, "value").where(
+        (F.col("id") != F.col("head.id")) & _sizes_fit("n_shingles", "head.n_shingles", min_percent)
+    ).select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b")).distinct()
+
+
+def _in_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists of more than one group, with each member's ``component``."""
+    grouped = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    # The largest group of each list.
+    mixed = (
+        grouped.groupBy("value", "component").agg(F.count("*").alias("n"))
+        .groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                              F.count("*").alias("groups"))
+        .where("groups > 1").select("value", "main")
+    )
+    return grouped.join(mixed, "value")
+
+
+def _between_groups(mixed: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of different groups that can be similar enough: everyone outside a
+    list's largest group with all of its other groups.
+
+    Two exact limits are part of the join.  A value that a document has alone
+    is in no intersection, and each class of hashes whose parity differs holds
+    a value that only one of the two has."""
+    columns = ["id", "component", "n_shingles", "alone", "parity"]
+    outside = mixed.where("component <> main").select(
+        "value", F.struct(*columns).alias("x"))
+    x, y = F.col("x"), F.struct(*columns)
+    most = F.least(x["n_shingles"] - x["alone"], y["n_shingles"] - y["alone"])
+    total = x["n_shingles"] + y["n_shingles"]
+    differing = sum((F.bit_count(x["parity"][i].bitwiseXOR(y["parity"][i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return outside.join(mixed, "value").where(
+        (x["component"] != y["component"])
+        & ((y["component"] == F.col("main")) | (x["id"] < y["id"]))
+        & (most * 100 >= (total - most) * min_percent)
+        & (differing * (100 + min_percent) <= total * (100 - min_percent))
+    ).select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -170,11 +244,12 @@ def near_duplicates(
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``
     (``doc_id, text``; other columns are ignored).
 
-    Equal sets are one class, compared through its smallest doc_id.  Within an
-    inverted list, everyone is first compared with the list's smallest member.
-    That joins large groups of near copies without forming all their pairs;
-    then only pairs between different groups remain, and all of those are
-    compared.  Steps are tables under ``work_dir``.
+    Equal sets are one class, compared through its smallest doc_id.  Everyone
+    is first compared with the heads of the lists it is in, which joins large
+    groups of near copies without forming all their pairs.  Lists that still
+    hold several groups are made anew from the full sets of their members, which
+    are far more selective, and then all pairs between groups are compared.
+    Steps are tables under ``work_dir``.
 
     Texts without words are linked with nothing.  Rows that repeat a doc_id
     share its group.  A row without a doc_id takes the group of an equal text
@@ -190,40 +265,30 @@ def near_duplicates(
     sets = classes.select("id", "n_shingles", "sketch")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
 
-    lists = write_table(_listings(sets, min_percent), f"{work_dir}/lists")
-    heads = lists.groupBy("value").agg(
-        F.min(F.struct("id", "n_shingles")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    first = lists.join(heads, "value").where(
-        (F.col("id") > F.col("head.id")) & _sizes_fit("n_shingles", "head.n_shingles", min_percent)
-    ).select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
-    tried = write_table(_likely(first, sets, min_percent), f"{work_dir}/tried")
-    links = write_table(_verified(tried, texts, shingle_words, min_percent), f"{work_dir}/links")
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        likely = write_table(_likely(pairs, sets, min_percent), f"{work_dir}/{name}_likely")
+        return write_table(_verified(likely, texts, shingle_words, min_percent), f"{work_dir}/{name}")
+
+    n = F.col("n_shingles")
+    share = F.ceil(n * min_percent / 100)
+    lists = write_table(_listings(
+        sets.withColumn("values", F.slice("sketch", 1, LISTED)), F.least(F.lit(LISTED), n),
+        F.least(F.lit(least_common(LISTED, min_percent)), share)), f"{work_dir}/lists")
+    links = linked(_to_heads(lists, min_percent), "links")
     groups = components(links, f"{work_dir}/groups")
 
-    # What remains is between groups: everyone outside a list's largest group
-    # against all of the list's other groups.
-    grouped = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    grouped = write_table(grouped, f"{work_dir}/grouped")
-    largest = (
-        grouped.groupBy("value", "component").agg(F.count("*").alias("n"))
-        .groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                              F.count("*").alias("groups"))
-        .where("groups > 1").select("value", "main")
-    )
-    mixed = grouped.join(largest, "value")
-    outside = mixed.where("component <> main").select(
-        "value", F.col("id").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"))
-    rest = outside.join(mixed, "value").where(
-        (F.col("component") != F.col("cx"))
-        & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("id")))
-        & _sizes_fit("nx", "n_shingles", min_percent)
-    ).select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    rest = write_table(
-        _likely(rest.join(tried, ["a", "b"], "left_anti"), sets, min_percent), f"{work_dir}/rest")
-    more = write_table(_verified(rest, texts, shingle_words, min_percent), f"{work_dir}/more_links")
-    if not more.isEmpty():
-        groups = components(links.union(more), f"{work_dir}/all_groups")
+    open_ids = write_table(_in_groups(lists, groups).select("id").distinct(), f"{work_dir}/open")
+    full = write_table(
+        texts.join(bounded_broadcast(open_ids), "id", "left_semi")
+        .select("id", full_set("text", shingle_words).alias("s")).select("id", "s.*"), f"{work_dir}/full")
+    lists = write_table(_listings(full, n, share), f"{work_dir}/full_lists")
+    links = links.union(linked(_to_heads(_in_groups(lists, groups), min_percent), "more_links"))
+    groups = components(links, f"{work_dir}/more_groups")
+    mixed = write_table(
+        _in_groups(lists, groups).join(full.select("id", "parity"), "id"), f"{work_dir}/mixed")
+    rest = _between_groups(mixed, min_percent)
+    links = links.union(linked(rest, "last_links"))
+    groups = components(links, f"{work_dir}/all_groups")
 
     of_class = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component"))
