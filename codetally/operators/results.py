@@ -31,6 +31,10 @@ BODY_SCHEMA = (
     "`average parameters` DOUBLE, `average variables` DOUBLE"
 )
 
+# Types of the values as written; all others are numbers.
+JSON_TYPES = {"repository_url": "STRING$", "number_of_lines": "BIGINT$", "libraries": "ARRAY<(STRING|VOID)>$"}
+NUMBER = "BIGINT|DECIMAL|DOUBLE|FLOAT"
+
 REPORT_FIELDS = [c for _, c in JSON_KEYS]
 
 
@@ -45,9 +49,17 @@ def report_to_json(report: DataFrame) -> DataFrame:
 
 
 def decode_body(body: Column) -> Column:
-    """Parse a body into a struct of report columns, NULL unless valid."""
+    """Parse a body into a struct of report columns, NULL unless valid: one
+    JSON object and nothing else, with a value of the right type per key."""
+    value = F.try_parse_json(body)
+    # In brackets, text after the object is an error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    strict = value.isNotNull() & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    for key, column in JSON_KEYS:
+        kind = F.schema_of_variant(F.try_variant_get(value, f"$['{key}']", "variant"))
+        strict = strict & F.coalesce(kind.rlike(f"^({JSON_TYPES.get(column, NUMBER)})"), F.lit(False))
     parsed = F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    valid = parsed.isNotNull()
+    valid = strict & parsed.isNotNull()
     for key, _ in JSON_KEYS:
         valid = valid & parsed[key].isNotNull()
     valid = valid & F.forall(parsed["libraries"], lambda x: x.isNotNull())
