@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,6 @@ class Vocabulary:
     parts: dict[str, tuple[str, str]]
     byte_ids: list[int]
     raw: list[bytes]
-    _fits: dict[tuple[str, str], bool] = field(default_factory=dict)
 
     def fits(self, left: str, right: str) -> bool:
         """Whether the encoding of ``left + right`` is these two pieces.
@@ -52,12 +51,7 @@ class Vocabulary:
         Merges are undone from the last to the first.  If, at any moment, the
         pieces that meet at the border could have been merged before the one
         that used them up, they would have been."""
-        known = self._fits.get((left, right))
-        if known is None:
-            known = self._fits[left, right] = self._meet(left, right)
-        return known
-
-    def _meet(self, x: str, y: str) -> bool:
+        x, y = left, right
         rank, until, from_left = self.rank, float("inf"), False
         while True:
             crossing = rank.get(x + y)
@@ -115,7 +109,14 @@ class Encoder:
         self.vocabulary = vocabulary
         self.pieces = np.array(sorted(vocabulary.ids))
         self.width = max(map(len, vocabulary.ids))
+        self.names = self.pieces.tolist()
+        self.ids = [vocabulary.ids[p] for p in self.names]
+        self.lengths = np.array([len(p) for p in self.names])
+        # Everything that begins with a piece sorts before the piece followed
+        # by the highest character.
+        self.beyond = np.array([p + "\U0010FFFF" for p in self.names])
         self.words: dict[str, list[int]] = {}
+        self.fitting: dict[int, bool] = {}
         inner = {c for p in vocabulary.ids for c in p[1:]}
         crossing = any(SPACE in p.lstrip(SPACE) for p in vocabulary.ids)
         # Merges never reach across a space after a word, nor a line break.
@@ -131,58 +132,53 @@ class Encoder:
         suffixes = np.argsort(windows, kind="stable")
         ordered = windows[suffixes]
         first = np.searchsorted(ordered, self.pieces, "left")
-        # Everything that begins with a piece sorts before the piece followed
-        # by the highest character.
-        beyond = np.char.add(self.pieces, "\U0010FFFF").astype(f"<U{self.width + 1}")
-        count = np.searchsorted(ordered, beyond, "left") - first
+        count = np.searchsorted(ordered, self.beyond, "left") - first
         piece = np.repeat(np.arange(len(self.pieces)), count)
         at = suffixes[np.repeat(first, count) + np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)]
         order = np.argsort(at, kind="stable")
         return at[order], piece[order]
 
     def learn(self, words: list[str]) -> None:
-        """Encode words by relaxing the lattice of their joined text."""
-        fits, ids, byte_ids = self.vocabulary.fits, self.vocabulary.ids, self.vocabulary.byte_ids
-        at, piece = self.occurrences("\0".join(words))
-        names = self.pieces[piece].tolist()
-        edges = zip(at.tolist(), names, strict=True)
-        edge = next(edges, None)
-        base = 0
+        """Encode words by relaxing the lattice of their joined text.
+
+        ``last`` is the piece that ends at each position, or -1 where anything
+        may follow: at the start of a word, and after a character that is not in
+        the vocabulary and is spelled in bytes."""
+        text = "\0".join(words)
+        at, piece = self.occurrences(text)
+        last = [-1] * (len(text) + 1)
+        fitting, n_pieces = self.fitting, len(self.names)
+        for start, end, name in zip(at.tolist(), (at + self.lengths[piece]).tolist(), piece.tolist(), strict=True):
+            before = last[start]
+            if before >= 0:
+                pair = before * n_pieces + name
+                fits = fitting.get(pair)
+                if fits is None:
+                    fits = fitting[pair] = self.vocabulary.fits(self.names[before], self.names[name])
+                if not fits:
+                    continue
+            last[end] = name
+        ids, byte_ids, lengths = self.ids, self.vocabulary.byte_ids, self.lengths.tolist()
+        begin = 0
         for word in words:
-            n = len(word)
-            last: list[str | None] = [None] * (n + 1)
-            for i in range(n):
-                before = last[i]
-                reached = False
-                while edge is not None and edge[0] == base + i:
-                    name = edge[1]
-                    reached |= len(name) == 1
-                    if i == 0 or before is not None and (before == "" or fits(before, name)):
-                        last[i + len(name)] = name
-                    edge = next(edges, None)
-                if not reached:
-                    last[i + 1] = ""  # not in the vocabulary: spelled in bytes, and a border
-            encoded: list[int] = []
-            end = n
-            while end:
+            end, encoded = begin + len(word), []
+            while end > begin:
                 name = last[end]
-                if name:
+                if name >= 0:
                     encoded.append(ids[name])
-                    end -= len(name)
+                    end -= lengths[name]
                 else:
-                    encoded += [byte_ids[b] for b in reversed(word[end - 1].encode())]
                     end -= 1
+                    encoded += [byte_ids[b] for b in reversed(text[end].encode())]
             self.words[word] = encoded[::-1]
-            base += n + 1
-            while edge is not None and edge[0] < base:
-                edge = next(edges, None)
+            begin += len(word) + 1
 
     def encode(self, texts: list[str | None]) -> Iterator[list[int] | None]:
         """The piece ids of each text; None for None."""
         split = [self.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
-            self.vocabulary._fits.clear()
+            self.fitting = {}
         new = list({w for words in split for w in words}.difference(self.words))
         if new:
             self.learn(new)
