@@ -2,15 +2,21 @@
 
 The model is the corpus itself: how often each word follows each other one.  A
 document is scored by the counts of all other documents, so it cannot vouch for
-itself.  Count tables are hash-partitioned by n-gram and joined to the documents'
-own n-grams, whose terms are summed per document.
+itself.
+
+Almost every word pair of a corpus is rare, so one row per pair would be mostly
+overhead.  Documents are hashed into blocks instead.  A block counts its
+n-grams and sends them, packed, to count tables partitioned by n-gram hash; each
+table sends the totals back, where they join the block's own n-grams and are
+summed per document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetally.llm import words as W
@@ -18,72 +24,121 @@ from codetally.sources.tables import read_table
 
 # What a score is multiplied by for each step back to a shorter n-gram.
 BACKOFF = 0.4
-
-PAIRS = "ARRAY<STRUCT<context: BIGINT, word: BIGINT, n: INT, own_context: INT, own_word: INT>>"
-
-
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place and size of each distinct key, and each element's key number."""
-    _, first, number, size = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return first, size, number
-
-
-def _pairs(texts: W.Texts) -> pa.ListArray:
-    word = W.words(texts)
-    hashes = W.span_hashes(texts, word, lower=True)
-    salt = W.mix(word.text.astype(np.uint64) + np.uint64(1))
-    context = np.zeros_like(hashes)  # 0 stands before the first word
-    context[1:] = np.where(word.text[1:] == word.text[:-1], hashes[:-1], 0)
-    _, word_size, word_number = _group(hashes ^ salt)
-    _, context_size, context_number = _group(context ^ salt)
-    first, size, _ = _group(W.mix(context + np.uint64(1)) + (hashes ^ salt))
-    order = np.argsort(first)
-    first, size = first[order], size[order]
-    items = pa.StructArray.from_arrays([
-        pa.array(context[first].view(np.int64)), pa.array(hashes[first].view(np.int64)), pa.array(size.astype(np.int32)),
-        pa.array(context_size[context_number[first]].astype(np.int32)),
-        pa.array(word_size[word_number[first]].astype(np.int32)),
-    ], names=["context", "word", "n", "own_context", "own_word"])
-    offsets = np.searchsorted(word.text[first], np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), items)
-
-
-def word_pairs(text: Column | str) -> Column:
-    """Each distinct pair of neighbouring words of a text (hashed, in lower
-    case), with how often it, its first word and its second word occur there."""
-
-    @F.arrow_udf(PAIRS)
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_pairs(part) for part in W.slices(texts)] or [_pairs(W.EMPTY)])
-
-    return cut(text)
-
-
-def backoff_scores(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+# Text that is counted at once; there are as many count tables as blocks.
+BLOCK_BYTES = 8 << 20
+
+# The n-gram of no words, which occurs once per word.  It sorts last.
+NO_WORDS = np.uint64(2**64 - 1)
+
+COUNTS = "block BIGINT, part INT, keys BINARY, n BINARY"
+TOTALS = "block BIGINT, part INT, n BINARY"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Three hashes of each word (with the word before it, of that one alone,
+    and of the word alone), one kind after the other, and the words' texts."""
+    pairs, before, alone, text, done = [], [], [], [], 0
+    for part in (part for chunk in texts.chunks for part in W.slices(chunk)):
+        word = W.words(part)
+        hashes = W.span_hashes(part, word, lower=True)
+        context = np.zeros_like(hashes)  # 0 stands before the first word
+        context[1:] = np.where(word.text[1:] == word.text[:-1], hashes[:-1], 0)
+        context = W.mix(context + np.uint64(1))
+        pairs.append(W.mix(context + hashes))
+        before.append(context)
+        alone.append(hashes)
+        text.append(word.text + done)
+        done += len(part)
+    none = [np.zeros(0, np.uint64)]
+    return np.concatenate(none + pairs + before + alone), np.concatenate([np.zeros(0, np.int64), *text])
+
+
+def _count_block(block: pa.Table, parts: int) -> pa.Table:
+    """How often each n-gram occurs in the block, in ranges of hashes."""
+    keys, text = _ngrams(block["text"])
+    keys, n = np.unique(keys, return_counts=True)
+    keys, n = np.append(keys, NO_WORDS), np.append(n, len(text)).astype(np.int32)
+    bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+    edges = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
+    used = np.flatnonzero(np.diff(edges))
+    ranges = [slice(edges[i], edges[i + 1]) for i in used]
+    return pa.table({
+        "block": pa.array([block["block"][0].as_py()] * len(used), pa.int64()), "part": pa.array(used, pa.int32()),
+        "keys": pa.array([_pack(keys[r]) for r in ranges], pa.binary()),
+        "n": pa.array([_pack(n[r]) for r in ranges], pa.binary()),
+    })
+
+
+def _total_part(part: pa.Table) -> pa.Table:
+    """The same rows, with the counts of all blocks in place of each one's."""
+    keys = [_unpack(k, np.uint64) for k in part["keys"].to_pylist()]
+    n = np.concatenate([_unpack(k, np.int32) for k in part["n"].to_pylist()])
+    _, number = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(number, weights=n).astype(np.int64)[number]
+    ends = np.cumsum([len(k) for k in keys])
+    packed = [_pack(t) for t in np.split(totals, ends[:-1])]
+    return part.select(["block", "part"]).append_column("n", pa.array(packed, pa.binary()))
+
+
+def _score_block(block: pa.Table, totals: pa.Table, backoff: float) -> pa.Table:
+    block = block.sort_by("doc_id")
+    ids = pc.dictionary_encode(block["doc_id"].combine_chunks(), null_encoding="encode")
+    keys, text = _ngrams(block["text"])
+    doc = ids.indices.to_numpy()[text]
+    order = np.argsort(keys, kind="stable")
+    keys, docs = keys[order], np.tile(doc, 3)[order]
+    # Equal n-grams now stand together, and among them those of each document.
+    new_key = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    first = np.flatnonzero(new_key | np.append(True, docs[1:] != docs[:-1])[:len(keys)])
+    size = np.diff(np.append(first, len(keys)))
+    everywhere = np.concatenate([_unpack(n, np.int64) for n in totals.sort_by("part")["n"].to_pylist()])
+    others = np.empty(len(keys))
+    others[order] = everywhere[np.cumsum(new_key) - 1] - np.repeat(size, size)
+    pair, before, alone = np.split(others, 3)
+    n_words = everywhere[-1]
+    score = np.where(
+        pair > 0, pair / np.maximum(before, 1), np.where(alone > 0, backoff * alone, backoff * backoff) / max(n_words, 1))
+    n = np.bincount(doc, minlength=len(ids.dictionary))
+    total = np.bincount(doc, weights=np.log10(score), minlength=len(n))
+    return pa.table({
+        "doc_id": ids.dictionary, "n_words": pa.array(n, pa.int64()),
+        "score": pa.array(total / np.maximum(n, 1), pa.float64(), mask=n == 0),
+    })
+
+
+def backoff_scores(docs: DataFrame, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, n_words, score``: the mean logarithm (base 10) of each word's
     score after the one before it, by the counts of all other documents.
 
     A pair that no other document has falls back to the word alone, and a word
     that none has to a single count.  Texts without words have a null score;
     rows that repeat a doc_id are scored as one document."""
-    own = docs.select("doc_id", F.explode_outer(word_pairs("text")).alias("p")).select("doc_id", "p.*")
-    present = own.where("n IS NOT NULL")
-    pairs = present.groupBy("context", "word").agg(F.sum("n").alias("all_n"))
-    # Counts of words as contexts and as words share one table.
-    singles = present.groupBy(F.lit(True).alias("as_context"), F.col("context").alias("single")).agg(
-        F.sum("n").alias("all_single")).union(
-        present.groupBy(F.lit(False), F.col("word")).agg(F.sum("n")))
-    total = docs.select(F.size(word_pairs("text")).alias("n")).agg(F.sum("n")).first()[0] or 1
-    known = own.join(pairs, ["context", "word"], "left").withColumn("others", F.col("all_n") - F.col("n"))
-    seen = F.col("others") > 0
-    placed = known.select(
-        "doc_id", "n", "others", seen.alias("as_context"), F.when(seen, F.col("context")).otherwise(F.col("word")).alias("single"),
-        F.when(seen, F.col("own_context")).otherwise(F.col("own_word")).alias("own_single"))
-    rest = F.col("all_single") - F.col("own_single")
-    score = F.when(F.col("as_context"), F.col("others") / rest).otherwise(
-        F.when(rest > 0, backoff * rest / F.lit(float(total))).otherwise(backoff * backoff / F.lit(float(total))))
-    return placed.join(singles, ["as_context", "single"], "left").groupBy("doc_id").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n_words"), (F.sum(F.col("n") * F.log10(score)) / F.sum("n")).alias("score"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = size // block_bytes + 1
+    # A block depends on doc_id alone, so a task that is run again finds the
+    # same n-grams in it.
+    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"))
+
+    def count(block: pa.Table) -> pa.Table:
+        return _count_block(block, n_blocks)
+
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        return _score_block(block, totals, backoff)
+
+    totals = texts.groupBy("block").applyInArrow(count, COUNTS).groupBy("part").applyInArrow(_total_part, TOTALS)
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        score, f"doc_id {doc_id}, n_words BIGINT, score DOUBLE")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

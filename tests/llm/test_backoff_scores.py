@@ -15,7 +15,7 @@ DOCS = [
 def expected(docs):
     words = {i: (t or "").lower().split() for i, t in docs}
     pairs = {i: Counter(zip([None, *w], w)) for i, w in words.items()}
-    total = sum(len(p) for p in pairs.values())
+    total = sum(map(len, words.values()))
     scores = {}
     for i, w in words.items():
         two, one, before = Counter(), Counter(), Counter()
@@ -33,8 +33,20 @@ def expected(docs):
 
 def test_scores(spark):
     df = spark.createDataFrame([(*d, 3) for d in DOCS], "doc_id BIGINT, text STRING, n INT")
-    got = {r.doc_id: (r.n_words, r.score) for r in backoff_scores(df).collect()}
-    for i, (n, score) in expected(DOCS).items():
-        assert got[i][0] == n
-        assert got[i][1] is None if score is None else abs(got[i][1] - score) < 1e-9
+    for block_bytes in (1 << 20, 20):  # one block, and several
+        got = {r.doc_id: (r.n_words, r.score) for r in backoff_scores(df, block_bytes=block_bytes).collect()}
+        assert len(got) == len(DOCS)
+        for i, (n, score) in expected(DOCS).items():
+            assert got[i][0] == n
+            assert got[i][1] is None if score is None else abs(got[i][1] - score) < 1e-9
     assert backoff_scores(df.where("false")).count() == 0
+
+
+def test_repeated_ids_are_one_document(spark):
+    rows = [(1, "one two"), (1, "two one"), (2, "one two"), (None, "two"), (None, None)]
+    got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    assert {i: r.n_words for i, r in got.items()} == {1: 4, 2: 2, None: 1}
+    # Document 1 has "one" first and "one two" from document 2; the other two
+    # words are found alone, twice and once, among seven words.
+    terms = [1 / 2, 1 / 1, 1 / 2, 0.4 * 1 / 7]
+    assert abs(got[1].score - sum(map(math.log10, terms)) / 4) < 1e-9
