@@ -188,9 +188,8 @@ def parse_failures(parsed: DataFrame) -> DataFrame:
 def _view(parsed: DataFrame, field: str, columns: list[str]) -> DataFrame:
     # Copies of a file carry identical facts: drop them on the compact
     # (file_id, array) rows, never on the rows holding the file contents.
-    # Non-ok files get a NULL array rather than a row filter: a filter on
-    # the parse output would be pushed below the repartition that spreads
-    # the parse, and run it on the scan's few tasks instead.
+    # Non-ok files get a NULL array rather than a row filter, which Spark
+    # would evaluate by a parse of its own.
     per_file = parsed.select(
         "file_id", F.when(F.col("status") == "ok", F.col(f"facts.{field}")).alias("items")
     ).dropDuplicates(["file_id"])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from codetally.functions import text as T
 from codetally.functions.sql_text import duckdb_strip
-from codetally.session import spread
 
 PYTHON_EXT = ".py"
 
@@ -55,45 +54,15 @@ def source_file_validation(source_files: DataFrame, ext: str = PYTHON_EXT) -> Da
     )
 
 
-def python_files(source_files: DataFrame, ext: str = PYTHON_EXT, dedup: bool = True) -> DataFrame:
-    """Python file entries with their bytes.
+def python_files(source_files: DataFrame, ext: str = PYTHON_EXT) -> DataFrame:
+    """Distinct Python file entries with their bytes.
 
-    With ``dedup=False`` copies are kept; jobs that reduce each file to a
-    small record deduplicate that record instead, which avoids shuffling the
-    file contents."""
-    df = source_files.where(is_python_entry(ext)).select(
+    Copies of a re-landed file are dropped here, before its text is read or
+    parsed: one shuffle of the contents, which costs far less per byte than
+    parsing and also spreads the files over the cluster."""
+    return distinct_files(source_files.where(is_python_entry(ext)).select(
         "file_id", "repository_url", "path", "content"
-    )
-    return distinct_files(df) if dedup else df
-
-
-# Above this share of extra copies, copies are dropped before parsing.
-COPY_SHARE_MAX = 0.05
-
-
-def copy_share(entries: DataFrame) -> float:
-    """Share of rows that are extra copies of a ``file_id`` (approximate,
-    within about 1%).  Reads only the key and the filter columns."""
-    r = entries.agg(
-        F.count("*").alias("n"), F.approx_count_distinct("file_id", 0.01).alias("d")
-    ).first()
-    return 0.0 if not r["n"] else max(0.0, 1.0 - r["d"] / r["n"])
-
-
-def files_to_parse(
-    source_files: DataFrame, ext: str = PYTHON_EXT, max_copy_share: float = COPY_SHARE_MAX
-) -> DataFrame:
-    """Python file entries, spread for the parse.
-
-    Parsing costs far more per byte than shuffling, so when re-landed copies
-    are more than ``max_copy_share`` of the rows they are dropped first, by
-    one shuffle of the contents.  Otherwise the rows are parsed as they are
-    (copies included) and callers drop copies on the compact per-file
-    records, which avoids shuffling the contents at all."""
-    entries = python_files(source_files, ext, dedup=False)
-    if copy_share(entries) > max_copy_share:
-        return distinct_files(entries)
-    return spread(entries, "file_id")
+    ))
 
 
 def file_text_read(files: DataFrame) -> DataFrame:

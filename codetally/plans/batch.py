@@ -20,7 +20,7 @@ from codetally.operators import files as P
 from codetally.operators import repo_metrics as R
 from codetally.operators import results as J
 from codetally.plans import reports
-from codetally.session import new_work_dir, spread, write_table
+from codetally.session import new_work_dir, write_table
 from codetally.sources import json_sink
 from codetally.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct Python files with their bytes."""
-    return spread(P.python_files(_t(spark, folder, "source_files")), "file_id")
+    return P.python_files(_t(spark, folder, "source_files"))
 
 
 def _stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +306,7 @@ def _documented(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     once, since both the numeric totals and the libraries read them."""
     out_dir = out_dir or new_work_dir(spark, "documented")
     source_files = _t(spark, folder, "source_files")
-    entries = P.files_to_parse(source_files)
+    entries = P.python_files(source_files)
     docs = write_table(D.documented_files(D.parse_documented(entries)), f"{out_dir}/documented_files")
     return D.documented_metrics(docs, P.extension_filter(source_files), _t(spark, folder, "stdlib_modules"))
 

@@ -69,7 +69,7 @@ def update_report(
     changed = new_rows.select("repository_url").distinct()
     landed = source_files.where(F.col("fetched_at") <= F.lit(top)) if top is not None else source_files
     touched = landed.join(bounded_broadcast(changed), "repository_url", "left_semi")
-    files = P.files_to_parse(touched)
+    files = P.python_files(touched)
     version = (_versions(spark, f"{state_dir}/report") or [0])[-1] + 1
     stats = write_table(
         M.file_stats(X.parse_coded(P.cleaned_files(files)), stdlib_modules),

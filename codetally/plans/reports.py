@@ -26,10 +26,9 @@ from codetally.sources.tables import read_table
 
 
 def parsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every Python file entry, cleaned and parsed once (copies of a file
-    may remain; see ``files.files_to_parse``)."""
+    """Every distinct Python file, cleaned and parsed once."""
     source_files = read_table(spark, tables_dir, "source_files")
-    return X.parse_coded(P.cleaned_files(P.files_to_parse(source_files)))
+    return X.parse_coded(P.cleaned_files(P.python_files(source_files)))
 
 
 def compute_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

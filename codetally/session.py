@@ -42,16 +42,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when the scan gives fewer tasks than
-    the cluster has cores; otherwise keep the scan's own partitioning, so a
-    large input is never shuffled just for parallelism."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * 2, key)
-    return df
-
-
 def with_row_number(df: DataFrame, order_col: str, name: str = "seq", start: int = 1) -> DataFrame:
     """Add a dense 1-based rank of ``order_col`` (unique values) without a
     single-partition window: range-sort, count rows per sorted partition,

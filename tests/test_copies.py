@@ -1,10 +1,16 @@
-"""Re-landed copies: dropped before the parse when they are many."""
+"""Re-landed copies are dropped before the parse."""
 
 import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from codetally.operators import facts as X
 from codetally.operators import file_metrics as M
 from codetally.operators import files as P
+from codetally.plans import batch
+from codetally.sources.tables import read_table
 
 WHEN = dt.datetime(2026, 3, 2)
 SCHEMA = ("file_id BIGINT, attempt_id BIGINT, repository_url STRING, path STRING, "
@@ -28,14 +34,32 @@ def _stats(spark, files):
     return sorted(map(tuple, stats.collect()))
 
 
-def test_many_copies_are_dropped_before_parse_and_few_are_kept(spark):
+def test_copies_are_dropped_before_the_parse(spark):
     many = spark.createDataFrame(_rows(2), SCHEMA)   # 60 of 120 rows are copies
     few = spark.createDataFrame(_rows(0), SCHEMA)
-    assert P.copy_share(many) > P.COPY_SHARE_MAX
-    assert P.copy_share(few) == 0.0
-    assert P.files_to_parse(many).count() == 60
-    assert P.files_to_parse(few).count() == 60
-    kept = P.files_to_parse(many, max_copy_share=1.0)
-    assert kept.count() == 120
-    # The statistics are the same whichever way the copies go.
-    assert _stats(spark, P.files_to_parse(many)) == _stats(spark, kept) == _stats(spark, few)
+    parsed_texts = spark.sparkContext.accumulator(0)
+
+    @F.udf("BINARY")
+    def counted(content):
+        parsed_texts.add(1)
+        return content
+
+    files = P.python_files(many).withColumn("content", counted("content"))
+    assert files.agg(F.count("content")).first()[0] == parsed_texts.value == 60
+    assert _stats(spark, P.python_files(many)) == _stats(spark, P.python_files(few))
+
+
+@pytest.mark.parametrize("name", [
+    "file_text_read", "print_rewrite", "blank_line_removal", "empty_file_filter", "line_normalize",
+    "comment_line_filter", "syntax_nodes", "reached_nodes",
+])
+def test_building_a_job_reads_no_contents(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+
+    def jobs_started(group, build):
+        spark.sparkContext.setJobGroup(group, group)
+        build()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    opened = jobs_started(f"open {name}", lambda: read_table(spark, folder, "source_files"))
+    assert jobs_started(f"build {name}", lambda: getattr(batch, name)(spark, folder)) == opened

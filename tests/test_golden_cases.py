@@ -88,7 +88,7 @@ def _source_files(spark, repos):
 def case_stats(spark):
     sf = _source_files(spark, {f"case/{k}": [("case.py", v)] for k, v in CASES.items()})
     std = spark.createDataFrame(STDLIB, "python_version STRING, module STRING")
-    parsed = X.parse_coded(P.cleaned_files(P.python_files(sf, dedup=False)))
+    parsed = X.parse_coded(P.cleaned_files(P.python_files(sf)))
     return {r.repository_url.split("/")[1]: r for r in M.file_stats(parsed, std).collect()}
 
 
@@ -125,7 +125,7 @@ def _repos(spark):
 def test_repository_report_as_coded(spark):
     sf = _repos(spark)
     std = spark.createDataFrame(STDLIB, "python_version STRING, module STRING")
-    stats = M.file_stats(X.parse_coded(P.cleaned_files(P.python_files(sf, dedup=False))), std)
+    stats = M.file_stats(X.parse_coded(P.cleaned_files(P.python_files(sf))), std)
     urls = spark.createDataFrame(
         [(1, "demo"), (2, "  demo\t"), (3, ""), (4, "broken"), (5, "unreachable")],
         "line_id BIGINT, value STRING",
@@ -151,7 +151,7 @@ def test_repository_report_as_coded(spark):
 def test_repository_report_as_documented(spark):
     sf = _repos(spark)
     std = spark.createDataFrame(STDLIB, "python_version STRING, module STRING")
-    docs = D.documented_files(D.parse_documented(P.python_files(sf, dedup=False)))
+    docs = D.documented_files(D.parse_documented(P.python_files(sf)))
     metrics = {r.repository_url: r for r in
                D.documented_metrics(docs, P.extension_filter(sf), std).collect()}
     demo = metrics["demo"]
@@ -167,7 +167,7 @@ def test_documented_single_files(spark):
     picks = ["C02", "C12", "C13", "C14", "C15", "C17", "C22"]
     sf = _source_files(spark, {k: [("case.py", CASES[k])] for k in picks})
     std = spark.createDataFrame(STDLIB, "python_version STRING, module STRING")
-    docs = D.documented_files(D.parse_documented(P.python_files(sf, dedup=False)))
+    docs = D.documented_files(D.parse_documented(P.python_files(sf)))
     m = {r.repository_url: r for r in D.documented_metrics(docs, P.extension_filter(sf), std).collect()}
     assert m["C12"].number_of_lines == 6
     assert m["C12"].average_parameters == pytest.approx(3.5)

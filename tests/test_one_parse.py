@@ -41,5 +41,5 @@ def test_documented_parse_once(spark, data_dir):
     from codetally.sources.tables import read_table
 
     source_files = read_table(spark, os.path.join(data_dir, "sf0.001"), "source_files")
-    docs = D.documented_files(D.parse_documented(P.python_files(source_files, dedup=False)))
+    docs = D.documented_files(D.parse_documented(P.python_files(source_files)))
     assert _python_steps(docs) == 1
