@@ -1,11 +1,13 @@
 """Keeping the report table current as new landings arrive.
 
-Each run finds the landed rows newer than the last run's watermark, takes
-the repositories they touch (a landing holds whole repositories), recomputes
-those repositories from all their landed rows, and upserts them into the
-report table by ``repository_url``.  The table and the watermark are
-written as a new version per run; a run with nothing new writes nothing,
-and re-running a run recomputes the same rows, so it is harmless.
+The state holds the metrics of every landed repository, with the number and a
+digest of the entries they were computed from.  Each run compares these with
+the landed table, which reads only its key columns, and recomputes the
+repositories whose entries differ, however late they arrived.  The report joins
+the URL list to the metrics, so the list may change at any time.
+
+Tables are written as a new version per run.  A run with nothing new leaves
+metrics and report as they are, and a run that follows a stop takes up where that one ended.
 """
 
 from __future__ import annotations
@@ -38,17 +40,50 @@ def _versions(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(out)
 
 
+def _latest(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """The number and content of the last complete version under ``path``."""
+    v = _versions(spark, path)
+    return (v[-1], spark.read.parquet(f"{path}/v={v[-1]}")) if v else (0, None)
+
+
 def current_report(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The latest complete version of the report table, if any."""
-    v = _versions(spark, f"{state_dir}/report")
-    return spark.read.parquet(f"{state_dir}/report/v={v[-1]}") if v else None
+    return _latest(spark, f"{state_dir}/report")[1]
+
+
+# What tells whether a repository's landed entries are still the same.
+ENTRIES = ["repository_url", "n_entries", "entries_digest"]
 
 
-def _watermark(spark: SparkSession, state_dir: str):
-    v = _versions(spark, f"{state_dir}/watermark")
-    if not v:
-        return None
-    return spark.read.parquet(f"{state_dir}/watermark/v={v[-1]}").first()["fetched_at"]
+def landed_entries(source_files: DataFrame) -> DataFrame:
+    """Number and digest of each repository's distinct entries."""
+    return source_files.select("repository_url", "file_id").distinct().groupBy("repository_url").agg(
+        F.count("*").alias("n_entries"), F.bit_xor(F.xxhash64("file_id")).alias("entries_digest")
+    )
+
+
+def _update_metrics(
+    spark: SparkSession, source_files: DataFrame, stdlib_modules: DataFrame, state_dir: str, version: int,
+    known: DataFrame | None,
+) -> DataFrame | None:
+    """Write the metrics of all landed repositories, recomputing those that
+    changed; None when none did."""
+    landed = write_table(landed_entries(source_files), f"{state_dir}/landed/v={version}")
+    changed = landed
+    if known is not None:
+        changed = landed.join(known, ENTRIES, "left_anti")
+        if changed.isEmpty() and known.join(landed, ENTRIES, "left_anti").isEmpty():
+            return None
+    urls = bounded_broadcast(changed.select("repository_url"))
+    files = P.python_files(source_files.join(urls, "repository_url", "left_semi"))
+    stats = write_table(
+        M.file_stats(X.parse_coded(P.cleaned_files(files)), stdlib_modules),
+        f"{state_dir}/stats/v={version}",
+    )
+    metrics = changed.join(R.repo_metrics(stats), "repository_url", "left")
+    if known is not None:
+        metrics = metrics.unionByName(known.join(landed, ENTRIES, "left_semi"))
+    return write_table(metrics, f"{state_dir}/metrics/v={version}")
 
 
 def update_report(
@@ -58,41 +93,21 @@ def update_report(
     stdlib_modules: DataFrame,
     state_dir: str,
 ) -> DataFrame:
-    """Bring the report table under ``state_dir`` up to date with the
-    landed rows in ``source_files`` and return it."""
-    mark = _watermark(spark, state_dir)
-    current = current_report(spark, state_dir)
-    new_rows = source_files if mark is None else source_files.where(F.col("fetched_at") > F.lit(mark))
-    top = new_rows.agg(F.max("fetched_at").alias("fetched_at")).first()["fetched_at"]
-    if top is None and current is not None:
-        return current
-    changed = new_rows.select("repository_url").distinct()
-    landed = source_files.where(F.col("fetched_at") <= F.lit(top)) if top is not None else source_files
-    touched = landed.join(bounded_broadcast(changed), "repository_url", "left_semi")
-    files = P.python_files(touched)
-    version = (_versions(spark, f"{state_dir}/report") or [0])[-1] + 1
-    stats = write_table(
-        M.file_stats(X.parse_coded(P.cleaned_files(files)), stdlib_modules),
-        f"{state_dir}/stats/v={version}",
-    )
-    metrics = R.repo_metrics(stats)
+    """Bring the report table under ``state_dir`` up to date with the URL list
+    and the landed rows in ``source_files``, and return it: one row per
+    distinct URL of the list."""
+    metrics_version, known = _latest(spark, f"{state_dir}/metrics")
+    report_version, current = _latest(spark, f"{state_dir}/report")
+    version = max(metrics_version, report_version) + 1
+    metrics = _update_metrics(spark, source_files, stdlib_modules, state_dir, version, known)
     listed = R.listed_urls(repo_urls).select("repository_url").distinct()
-    recomputed = R.zero_filled(listed.join(changed, "repository_url", "left_semi"), metrics)
-    if current is None:
-        untouched = R.zero_filled(listed.join(changed, "repository_url", "left_anti"), metrics)
-        table = recomputed.unionByName(untouched)
-    else:
-        kept = current.join(changed, "repository_url", "left_anti")
-        missing = listed.join(current.select("repository_url"), "repository_url", "left_anti").join(
-            changed, "repository_url", "left_anti"
-        )
-        table = kept.unionByName(recomputed).unionByName(R.zero_filled(missing, metrics))
-    table.write.mode("overwrite").parquet(f"{state_dir}/report/v={version}")
-    if top is not None:
-        spark.createDataFrame([(top,)], "fetched_at TIMESTAMP").write.mode("overwrite").parquet(
-            f"{state_dir}/watermark/v={version}"
-        )
-    return spark.read.parquet(f"{state_dir}/report/v={version}")
+    if metrics is None:
+        if current is not None and report_version >= metrics_version:
+            reported = current.select("repository_url")
+            if listed.subtract(reported).isEmpty() and reported.subtract(listed).isEmpty():
+                return current
+        metrics = known
+    return write_table(R.zero_filled(listed, metrics), f"{state_dir}/report/v={version}")
 
 
 def incremental_repo_report(
