@@ -8,15 +8,13 @@ invalid bodies to ``quarantine/batch_id=<id>``; both keep their seq slot.
 A snapshot k holds every accepted row with ``chunk <= k``.  Rather than
 copying all earlier rows again for every snapshot, each chunk is written
 once as one JSON array file (at most ``n`` objects) under
-``chunks/chunk=<k>``, and snapshot k is the manifest naming chunks 1..k.
+``chunks/chunk=<k>``, and snapshot k is a file that names its last chunk.
 Only the chunks a micro-batch touches are rewritten (the last, partial one
 and any it starts), so a restart never rewrites a completed chunk.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,11 +63,13 @@ def snapshot_writer(spark: SparkSession, out_dir: str, n: int):
             "seq", "chunk", "delivery_tag", *[F.col(f"r.{c}").alias(c) for c in REPORT_FIELDS]
         )
         accepted.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
-        top = numbered.agg(F.max("seq").alias("seq"), F.max(F.ceil(F.col("seq") / n)).alias("chunk")).first()
+        top = numbered.agg(
+            F.max("seq").alias("seq"), F.min(F.ceil(F.col("seq") / n)).alias("first"),
+            F.max(F.ceil(F.col("seq") / n)).alias("last")).first()
         chunks = decoded.select("chunk").distinct()
         _write_chunks(spark, out_dir, chunks)
-        if top["chunk"] is not None:
-            _write_manifests(spark, out_dir, int(top["chunk"]))
+        if top["last"] is not None:
+            _write_snapshots(spark, out_dir, int(top["first"]), int(top["last"]))
         # Written last: a batch re-run after a stop numbers from the same start.
         last_seq = top["seq"] if top["seq"] is not None else start - 1
         spark.createDataFrame([(int(last_seq),)], "last_seq BIGINT").write.mode("overwrite").parquet(
@@ -107,15 +107,12 @@ def _write_chunks(spark: SparkSession, out_dir: str, touched: DataFrame) -> None
     )
 
 
-def _write_manifests(spark: SparkSession, out_dir: str, last: int) -> None:
-    """Snapshot manifests: snapshot k lists chunk folders 1..k."""
-    manifests = spark.range(1, last + 1).select(
-        F.col("id").alias("snapshot"),
-        F.to_json(F.transform(F.sequence(F.lit(1), F.col("id")), lambda c: F.format_string(
-            "chunks/chunk=%d", c))).alias("value"),
-    )
+def _write_snapshots(spark: SparkSession, out_dir: str, first: int, last: int) -> None:
+    """Snapshots ``first`` to ``last``, each the number of its last chunk."""
+    snapshots = spark.range(first, last + 1).select(
+        F.col("id").alias("snapshot"), F.col("id").cast("string").alias("value"))
     (
-        manifests.write.mode("overwrite")
+        snapshots.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot").text(f"{out_dir}/snapshots")
     )
@@ -148,9 +145,8 @@ def read_snapshot_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, out_dir: str, k: int) -> DataFrame:
-    """Snapshot k read from its chunk files: rows with chunk <= k."""
-    listing = spark.read.text(f"{out_dir}/snapshots/snapshot={k}").first()[0]
-    paths = [f"{out_dir}/{p}" for p in json.loads(listing)]
+    """Snapshot k read from its chunk files: rows with chunk <= k, by seq."""
+    last = int(spark.read.text(f"{out_dir}/snapshots/snapshot={k}").first()[0])
     schema = "seq BIGINT, delivery_tag BIGINT, " + ", ".join(
         f"`{k_}` {t}" for k_, t in [
             ("repository_url", "STRING"), ("number of lines", "BIGINT"),
@@ -159,5 +155,6 @@ def read_snapshot(spark: SparkSession, out_dir: str, k: int) -> DataFrame:
             ("average variables", "DOUBLE"),
         ]
     )
-    raw = spark.read.schema(schema).option("multiLine", True).json(paths)
-    return raw.select("seq", "delivery_tag", *[F.col(f"`{k_}`").alias(c) for k_, c in JSON_KEYS])
+    raw = spark.read.schema(f"{schema}, chunk BIGINT").option("multiLine", True).json(f"{out_dir}/chunks")
+    return raw.where(F.col("chunk") <= last).select(
+        "seq", "delivery_tag", *[F.col(f"`{k_}`").alias(c) for k_, c in JSON_KEYS]).orderBy("seq")

@@ -20,7 +20,7 @@ def _body(i):
 def test_snapshots_number_in_delivery_order_and_rerun_changes_nothing(spark, tmp_path):
     messages = str(tmp_path / "messages")
     tags = list(range(1, 23))
-    invalid = {5, 17}  # a truncated body, made up for the test
+    invalid = {5, 7, 8, 9, 17}  # truncated bodies, made up for the test; chunk 3 has no other
     # Three single files written one after another, so the stream (one file
     # per micro-batch, in modification-time order) takes them in order.
     for part in (tags[:8], tags[8:15], tags[15:]):
@@ -35,6 +35,6 @@ def test_snapshots_number_in_delivery_order_and_rerun_changes_nothing(spark, tmp
     last_chunk = math.ceil(len(tags) / n)
     for k in (1, 4, last_chunk):
         snap = snapshots.read_snapshot(spark, out, k)
-        assert sorted(r.seq for r in snap.collect()) == [t for t in tags if t not in invalid and math.ceil(t / n) <= k]
+        assert [r.seq for r in snap.collect()] == [t for t in tags if t not in invalid and math.ceil(t / n) <= k]
     again = snapshots.results_snapshots(spark, messages, out, n)
     assert sorted((r.seq, r.chunk, r.delivery_tag) for r in again.collect()) == rows
