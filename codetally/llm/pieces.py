@@ -3,8 +3,9 @@
 The distinct words of a batch are joined into one string and its suffixes are
 sorted.  A binary search finds the range of suffixes that begin with each piece
 of the vocabulary, so all occurrences of all pieces come out at once.  Sorted by
-position they are the edges of a lattice, which is relaxed from left to right:
-at each position stands the last piece of the encoding of what lies before it.
+position in their word they are the edges of lattices, which are relaxed from
+left to right, all words side by side: at each position stands the last piece of
+the encoding of what lies before it.
 
 The vocabulary is a BPE model.  A sequence of pieces is its encoding of a text
 exactly when each two neighbours are the encoding of their own concatenation,
@@ -17,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Encoded words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
+# Slots for checked pairs of pieces, and the odd number that spreads pairs over them.
+PAIR_SLOT_BITS = 20
+PAIR_MULTIPLIER = 0x1E3779B97F4A7C15
 
 ENCODED = "ids ARRAY<INT>, n_pieces BIGINT, round_trip BOOLEAN"
 
@@ -102,6 +107,29 @@ def load_vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(ids, rank, parts, byte_ids, raw)
 
 
+def _suffix_order(codes: np.ndarray, width: int) -> np.ndarray:
+    """The suffixes of a text in the order of their first ``width`` characters.
+
+    As many characters as fit into one integer are compared at once; each
+    further pass does the same with the ranks that the one before gave."""
+    present = np.zeros(0x110000, bool)
+    present[codes] = True
+    rank, known = np.cumsum(present)[codes], 1
+    while True:
+        bits = int(rank.max()).bit_length()
+        taken = min(63 // bits, -(-width // known))
+        key = rank.copy()
+        for i in range(1, taken):
+            key <<= bits
+            key[:max(0, len(key) - i * known)] |= rank[i * known:]
+        order = np.argsort(key)
+        known *= taken
+        if known >= width:
+            return order
+        key = key[order]
+        rank[order] = np.cumsum(np.concatenate(([True], key[1:] != key[:-1])))
+
+
 class Encoder:
     """Encodes texts, remembering the words it has seen."""
 
@@ -110,13 +138,17 @@ class Encoder:
         self.pieces = np.array(sorted(vocabulary.ids))
         self.width = max(map(len, vocabulary.ids))
         self.names = self.pieces.tolist()
-        self.ids = [vocabulary.ids[p] for p in self.names]
+        self.ids = np.array([vocabulary.ids[p] for p in self.names])
+        self.byte_ids = np.array(vocabulary.byte_ids)
         self.lengths = np.array([len(p) for p in self.names])
         # Everything that begins with a piece sorts before the piece followed
         # by the highest character.
         self.beyond = np.array([p + "\U0010FFFF" for p in self.names])
         self.words: dict[str, list[int]] = {}
-        self.fitting: dict[int, bool] = {}
+        # Pairs of pieces checked so far, each in the slot that its number gives;
+        # a pair that takes another's slot only means checking that one again.
+        self.pairs = np.full(1 << PAIR_SLOT_BITS, -1)
+        self.fitting = np.zeros(1 << PAIR_SLOT_BITS, bool)
         inner = {c for p in vocabulary.ids for c in p[1:]}
         crossing = any(SPACE in p.lstrip(SPACE) for p in vocabulary.ids)
         # Merges never reach across a space after a word, nor a line break.
@@ -125,66 +157,91 @@ class Encoder:
             f"{line}|{SPACE}*[^{SPACE}{line}]+|{SPACE}+" if line and not crossing else r"(?s:.+)").findall
 
     def occurrences(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where pieces occur in ``text`` and which they are, by position."""
+        """Where pieces occur in ``text`` and which they are."""
         codes = np.frombuffer((text + "\0" * self.width).encode("utf-32-le"), np.uint32)
         n = len(text)
         windows = np.ndarray(n, f"<U{self.width}", codes.tobytes(), strides=(4,))
-        suffixes = np.argsort(windows, kind="stable")
+        suffixes = _suffix_order(codes[:n], self.width)
         ordered = windows[suffixes]
         first = np.searchsorted(ordered, self.pieces, "left")
         count = np.searchsorted(ordered, self.beyond, "left") - first
         piece = np.repeat(np.arange(len(self.pieces)), count)
         at = suffixes[np.repeat(first, count) + np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)]
-        order = np.argsort(at, kind="stable")
-        return at[order], piece[order]
+        return at, piece
+
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each two pieces, whether they stay as they are side by side."""
+        pair = left * len(self.names) + right
+        slot = (pair * PAIR_MULTIPLIER & (1 << 62) - 1) >> 62 - PAIR_SLOT_BITS
+        fits = self.fitting[slot]
+        new = np.flatnonzero(self.pairs[slot] != pair)
+        if len(new):
+            fresh, of = np.unique(pair[new], return_inverse=True)
+            names, check = self.names, self.vocabulary.fits
+            checked = np.array([check(names[p // len(names)], names[p % len(names)]) for p in fresh.tolist()])
+            fits[new] = checked[of]
+            # Where two new pairs share a slot, both columns must name the same one.
+            free, which = np.unique(slot[new], return_index=True)
+            self.pairs[free] = pair[new][which]
+            self.fitting[free] = fits[new][which]
+        return fits
 
     def learn(self, words: list[str]) -> None:
-        """Encode words by relaxing the lattice of their joined text.
+        """Encode words by relaxing the lattices of all of them side by side.
 
         ``last`` is the piece that ends at each position, or -1 where anything
         may follow: at the start of a word, and after a character that is not in
         the vocabulary and is spelled in bytes."""
         text = "\0".join(words)
+        sizes = np.array([len(w) for w in words])
+        begins = np.cumsum(sizes + 1) - sizes - 1
         at, piece = self.occurrences(text)
-        last = [-1] * (len(text) + 1)
-        fitting, n_pieces = self.fitting, len(self.names)
-        for start, end, name in zip(at.tolist(), (at + self.lengths[piece]).tolist(), piece.tolist(), strict=True):
+        within = (np.arange(len(text) + 1) - np.repeat(begins, sizes + 1))[at]
+        order = np.argsort(within)
+        at, piece = at[order], piece[order]
+        last = np.full(len(text) + 1, -1)
+        low = 0
+        for high in np.cumsum(np.bincount(within)).tolist():
+            start, name = at[low:high], piece[low:high]
             before = last[start]
-            if before >= 0:
-                pair = before * n_pieces + name
-                fits = fitting.get(pair)
-                if fits is None:
-                    fits = fitting[pair] = self.vocabulary.fits(self.names[before], self.names[name])
-                if not fits:
-                    continue
-            last[end] = name
-        ids, byte_ids, lengths = self.ids, self.vocabulary.byte_ids, self.lengths.tolist()
-        begin = 0
-        for word in words:
-            end, encoded = begin + len(word), []
-            while end > begin:
-                name = last[end]
-                if name >= 0:
-                    encoded.append(ids[name])
-                    end -= lengths[name]
-                else:
-                    end -= 1
-                    encoded += [byte_ids[b] for b in reversed(text[end].encode())]
-            self.words[word] = encoded[::-1]
-            begin += len(word) + 1
+            fits = before < 0
+            inner = np.flatnonzero(~fits)
+            fits[inner] = self.fit(before[inner], name[inner])
+            name = name[fits]
+            last[start[fits] + self.lengths[name]] = name
+            low = high
+        # Back from the ends of the words, to the pieces that lead there.
+        step = np.where(last < 0, 1, self.lengths[last])
+        used = np.zeros(len(text) + 1, bool)
+        end, begin = begins + sizes, begins
+        while len(end):
+            used[end] = True
+            end = end - step[end]
+            more = end > begin
+            end, begin = end[more], begin[more]
+        ends = np.flatnonzero(used)
+        name = last[ends]
+        spelled = "".join([text[i - 1] for i in ends[name < 0].tolist()])
+        codes = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
+        n_ids = np.ones(len(ends), np.int64)
+        n_ids[name < 0] += (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+        ids = np.repeat(np.where(name < 0, -1, self.ids[name]), n_ids)
+        ids[ids < 0] = self.byte_ids[np.frombuffer(spelled.encode(), np.uint8)]
+        until = np.cumsum(n_ids)[np.searchsorted(ends, begins + sizes)].tolist()
+        flat = ids.tolist()
+        self.words.update(zip(words, [flat[a:b] for a, b in pairwise([0, *until])], strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[list[int] | None]:
         """The piece ids of each text; None for None."""
         split = [self.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
-            self.fitting = {}
-        new = list({w for words in split for w in words}.difference(self.words))
+        new = list(set().union(*split).difference(self.words))
         if new:
             self.learn(new)
-        known = self.words
+        known = self.words.__getitem__
         for text, words in zip(texts, split, strict=True):
-            yield None if text is None else [i for w in words for i in known[w]]
+            yield None if text is None else list(chain.from_iterable(map(known, words)))
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
