@@ -1,16 +1,17 @@
 """Cumulative snapshots of published results, every ``n`` results.
 
-Result messages are read as a stream in delivery order.  Each message gets
-``seq`` (its rank by delivery tag, continuing from earlier micro-batches) and
-``chunk = ceil(seq / n)``.  Accepted rows go to ``rows/batch_id=<id>``,
-invalid bodies to ``quarantine/batch_id=<id>``; both keep their seq slot.
+Result messages are read as a stream.  ``seq`` is a message's rank by delivery
+tag among all messages so far and ``chunk = ceil(seq / n)``.  Each micro-batch
+goes to ``arrivals/batch_id=<id>`` and its invalid bodies to
+``quarantine/batch_id=<id>``; an invalid message keeps its seq slot.
 
 A snapshot k holds every accepted row with ``chunk <= k``.  Rather than
 copying all earlier rows again for every snapshot, each chunk is written
 once as one JSON array file (at most ``n`` objects) under
 ``chunks/chunk=<k>``, and snapshot k is a file that names its last chunk.
-Only the chunks a micro-batch touches are rewritten (the last, partial one
-and any it starts), so a restart never rewrites a completed chunk.
+A micro-batch numbers and writes anew the chunks from its smallest delivery
+tag on.  While messages arrive in order that is the last, partial one and any
+it starts; a late message moves all that come after it up by one.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetally.operators.results import JSON_KEYS, REPORT_FIELDS, decode_body
-from codetally.session import bounded_broadcast, with_row_number
+from codetally.session import with_row_number, write_table
 
 MESSAGE_SCHEMA = (
     "delivery_tag BIGINT, body STRING, published_at TIMESTAMP, worker STRING, redelivered BOOLEAN"
 )
 SNAPSHOT_COLUMNS = ["seq", "chunk", "delivery_tag"] + REPORT_FIELDS
-# Largest number of chunks one batch rewrites with a pushed filter.
-PUSHED_CHUNKS_MAX = 1000
+# The smallest delivery tag of each chunk that a micro-batch wrote.
+BOUNDS_SCHEMA = "chunk BIGINT, first_tag BIGINT, batch_id BIGINT"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,65 +37,56 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _seen_so_far(spark: SparkSession, out_dir: str, batch_id: int) -> int:
-    """Messages numbered by earlier batches: the largest ``last_seq`` of
-    their progress rows (one tiny row per batch, so this does not grow with
-    the rows already written)."""
-    path = f"{out_dir}/progress"
+def _chunk_of(spark: SparkSession, out_dir: str, batch_id: int, tag: int) -> tuple[int, int | None]:
+    """The chunk that ``tag`` falls into as earlier micro-batches left them, and
+    that chunk's smallest tag; (1, None) when it comes before all of them."""
+    path = f"{out_dir}/bounds"
     if not _exists(spark, path):
-        return 0
-    m = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max("last_seq")).first()[0]
-    return m or 0
+        return 1, None
+    written = spark.read.schema(BOUNDS_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
+    current = written.groupBy("chunk").agg(F.max_by("first_tag", "batch_id").alias("first_tag"))
+    found = current.where(F.col("first_tag") <= tag).agg(F.max("chunk"), F.max("first_tag")).first()
+    return (found[0], found[1]) if found[0] is not None else (1, None)
 
 
 def snapshot_writer(spark: SparkSession, out_dir: str, n: int):
-    """The ``foreachBatch`` function of the snapshot stream."""
+    """The ``foreachBatch`` function of the snapshot stream.  A batch that is
+    re-run after a stop writes the same files again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        start = _seen_so_far(spark, out_dir, batch_id) + 1
-        numbered = with_row_number(batch, "delivery_tag", "seq", start=start)
-        decoded = numbered.select(
-            "seq", F.ceil(F.col("seq") / n).cast("long").alias("chunk"), "delivery_tag", "body",
-            decode_body(F.col("body")).alias("r"),
+        arrivals = f"{out_dir}/arrivals"
+        arrived = write_table(
+            batch.select("delivery_tag", "body", decode_body(F.col("body")).alias("r")),
+            f"{arrivals}/batch_id={batch_id}",
         )
-        decoded.where(F.col("r").isNull()).select("seq", "chunk", "delivery_tag", "body").write.mode(
+        arrived.where(F.col("r").isNull()).select("delivery_tag", "body").write.mode(
             "overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        accepted = decoded.where(F.col("r").isNotNull()).select(
-            "seq", "chunk", "delivery_tag", *[F.col(f"r.{c}").alias(c) for c in REPORT_FIELDS]
+        tag = arrived.agg(F.min("delivery_tag")).first()[0]
+        if tag is None:
+            return
+        first, first_tag = _chunk_of(spark, out_dir, batch_id, tag)
+        rows = spark.read.parquet(arrivals).where(F.col("batch_id") <= batch_id).select("delivery_tag", "r")
+        if first_tag is not None:
+            rows = rows.where(F.col("delivery_tag") >= first_tag)
+        numbered = with_row_number(rows, "delivery_tag", start=(first - 1) * n + 1).withColumn(
+            "chunk", F.ceil(F.col("seq") / n).cast("long"))
+        _write_chunks(numbered, out_dir)
+        bounds = write_table(
+            numbered.groupBy("chunk").agg(F.min("delivery_tag").alias("first_tag")),
+            f"{out_dir}/bounds/batch_id={batch_id}",
         )
-        accepted.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
-        top = numbered.agg(
-            F.max("seq").alias("seq"), F.min(F.ceil(F.col("seq") / n)).alias("first"),
-            F.max(F.ceil(F.col("seq") / n)).alias("last")).first()
-        chunks = decoded.select("chunk").distinct()
-        _write_chunks(spark, out_dir, chunks)
-        if top["last"] is not None:
-            _write_snapshots(spark, out_dir, int(top["first"]), int(top["last"]))
-        # Written last: a batch re-run after a stop numbers from the same start.
-        last_seq = top["seq"] if top["seq"] is not None else start - 1
-        spark.createDataFrame([(int(last_seq),)], "last_seq BIGINT").write.mode("overwrite").parquet(
-            f"{out_dir}/progress/batch_id={batch_id}")
+        _write_snapshots(spark, out_dir, first, bounds.agg(F.max("chunk")).first()[0])
 
     return write
 
 
-def _write_chunks(spark: SparkSession, out_dir: str, touched: DataFrame) -> None:
-    """Rewrite the JSON array files of the touched chunks (each at most n rows)."""
-    # A batch touches few chunks: as a literal filter they reach the scan,
-    # where each earlier batch's file (a narrow seq range) is skipped by its
-    # chunk statistics instead of reading every row written so far.
-    names = [r["chunk"] for r in touched.limit(PUSHED_CHUNKS_MAX + 1).collect()]
-    rows = spark.read.parquet(f"{out_dir}/rows")
-    if len(names) <= PUSHED_CHUNKS_MAX:
-        rows = rows.where(F.col("chunk").isin(names))
-    else:
-        rows = rows.join(bounded_broadcast(touched), "chunk")
+def _write_chunks(numbered: DataFrame, out_dir: str) -> None:
+    """Write each chunk's accepted rows as one JSON array (at most n objects)."""
     obj = F.to_json(F.struct(
-        "seq", "delivery_tag", *[F.col(c).alias(k) for k, c in JSON_KEYS]
+        "seq", "delivery_tag", *[F.col(f"r.{c}").alias(k) for k, c in JSON_KEYS]
     ))
-    arrays = rows.groupBy("chunk").agg(
-        F.array_sort(F.collect_list(F.struct("seq", obj.alias("o")))).alias("items")
-    )
+    item = F.when(F.col("r").isNotNull(), F.struct("seq", obj.alias("o")))
+    arrays = numbered.groupBy("chunk").agg(F.array_sort(F.collect_list(item)).alias("items"))
     text = arrays.select(
         "chunk",
         F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["o"]), ","), F.lit("]"))
@@ -141,12 +133,7 @@ def results_snapshots(
 
 
 def read_snapshot_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rows").select(*SNAPSHOT_COLUMNS)
-
-
-def read_snapshot(spark: SparkSession, out_dir: str, k: int) -> DataFrame:
-    """Snapshot k read from its chunk files: rows with chunk <= k, by seq."""
-    last = int(spark.read.text(f"{out_dir}/snapshots/snapshot={k}").first()[0])
+    """The accepted rows of all chunks."""
     schema = "seq BIGINT, delivery_tag BIGINT, " + ", ".join(
         f"`{k_}` {t}" for k_, t in [
             ("repository_url", "STRING"), ("number of lines", "BIGINT"),
@@ -156,5 +143,11 @@ def read_snapshot(spark: SparkSession, out_dir: str, k: int) -> DataFrame:
         ]
     )
     raw = spark.read.schema(f"{schema}, chunk BIGINT").option("multiLine", True).json(f"{out_dir}/chunks")
-    return raw.where(F.col("chunk") <= last).select(
-        "seq", "delivery_tag", *[F.col(f"`{k_}`").alias(c) for k_, c in JSON_KEYS]).orderBy("seq")
+    return raw.select("seq", "chunk", "delivery_tag", *[F.col(f"`{k_}`").alias(c) for k_, c in JSON_KEYS]).select(
+        *SNAPSHOT_COLUMNS)
+
+
+def read_snapshot(spark: SparkSession, out_dir: str, k: int) -> DataFrame:
+    """Snapshot k read from its chunk files: rows with chunk <= k, by seq."""
+    last = int(spark.read.text(f"{out_dir}/snapshots/snapshot={k}").first()[0])
+    return read_snapshot_rows(spark, out_dir).where(F.col("chunk") <= last).drop("chunk").orderBy("seq")

@@ -38,3 +38,31 @@ def test_snapshots_number_in_delivery_order_and_rerun_changes_nothing(spark, tmp
         assert [r.seq for r in snap.collect()] == [t for t in tags if t not in invalid and math.ceil(t / n) <= k]
     again = snapshots.results_snapshots(spark, messages, out, n)
     assert sorted((r.seq, r.chunk, r.delivery_tag) for r in again.collect()) == rows
+
+
+def test_late_messages_move_later_ones_up(spark, tmp_path):
+    messages, out = str(tmp_path / "messages"), str(tmp_path / "out")
+    invalid = {11, 21, 22}  # truncated bodies, made up for the test
+    n, arrived = 2, []
+    for part in ([10, 13, 11], [20, 21], [22, 12], [1, 2], [30]):
+        rows = [(t, _body(t)[:20] if t in invalid else _body(t), WHEN, "w1", False) for t in part]
+        spark.createDataFrame(rows, snapshots.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(messages)
+        got = snapshots.results_snapshots(spark, messages, out, n)
+        arrived = sorted(arrived + part)
+        expected = [(i, math.ceil(i / n), t) for i, t in enumerate(arrived, 1) if t not in invalid]
+        assert sorted((r.seq, r.chunk, r.delivery_tag) for r in got.collect()) == expected
+        snap = snapshots.read_snapshot(spark, out, 1).collect()
+        assert [(r.seq, r.delivery_tag) for r in snap] == [(s, t) for s, c, t in expected if c == 1]
+    assert {r.delivery_tag for r in spark.read.parquet(f"{out}/quarantine").collect()} == invalid
+
+
+def test_finished_chunks_are_left_alone(spark, tmp_path):
+    messages, out = str(tmp_path / "messages"), str(tmp_path / "out")
+    files = []
+    for part in ([1, 2, 3], [4, 5, 6]):
+        rows = [(t, _body(t), WHEN, "w1", False) for t in part]
+        spark.createDataFrame(rows, snapshots.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(messages)
+        snapshots.results_snapshots(spark, messages, out, 2)
+        files.append({p.parent.name: p.name for p in (tmp_path / "out" / "chunks").glob("chunk=*/part-*")})
+    assert files[0]["chunk=1"] == files[1]["chunk=1"]
+    assert files[0]["chunk=2"] != files[1]["chunk=2"]
