@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Encoded words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
+# New words that are encoded side by side.
+WORDS_AT_ONCE = 1 << 15
 # Slots for checked pairs of pieces, and the odd number that spreads pairs over them.
 PAIR_SLOT_BITS = 20
 PAIR_MULTIPLIER = 0x1E3779B97F4A7C15
@@ -144,7 +146,8 @@ class Encoder:
         # Everything that begins with a piece sorts before the piece followed
         # by the highest character.
         self.beyond = np.array([p + "\U0010FFFF" for p in self.names])
-        self.words: dict[str, list[int]] = {}
+        # The ids of each word as 32-bit integers, which take the least memory as bytes.
+        self.words: dict[str, bytes] = {}
         # Pairs of pieces checked so far, each in the slot that its number gives;
         # a pair that takes another's slot only means checking that one again.
         self.pairs = np.full(1 << PAIR_SLOT_BITS, -1)
@@ -227,21 +230,21 @@ class Encoder:
         n_ids[name < 0] += (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
         ids = np.repeat(np.where(name < 0, -1, self.ids[name]), n_ids)
         ids[ids < 0] = self.byte_ids[np.frombuffer(spelled.encode(), np.uint8)]
-        until = np.cumsum(n_ids)[np.searchsorted(ends, begins + sizes)].tolist()
-        flat = ids.tolist()
+        until = (4 * np.cumsum(n_ids)[np.searchsorted(ends, begins + sizes)]).tolist()
+        flat = ids.astype(np.int32).tobytes()
         self.words.update(zip(words, [flat[a:b] for a, b in pairwise([0, *until])], strict=True))
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[int] | None]:
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray | None]:
         """The piece ids of each text; None for None."""
         split = [self.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
         new = list(set().union(*split).difference(self.words))
-        if new:
-            self.learn(new)
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[i:i + WORDS_AT_ONCE])
         known = self.words.__getitem__
         for text, words in zip(texts, split, strict=True):
-            yield None if text is None else list(chain.from_iterable(map(known, words)))
+            yield None if text is None else np.frombuffer(b"".join(map(known, words)), np.int32)
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -282,7 +285,7 @@ def encoded(text: Column | str, model_path: str) -> Column:
             parts = []
             for group in _groups(texts):
                 ids = list(encoder.encode(group))
-                same = [None if x is None else decode(x, vocabulary) == t for x, t in zip(ids, group, strict=True)]
+                same = [None if x is None else decode(x.tolist(), vocabulary) == t for x, t in zip(ids, group, strict=True)]
                 parts.append(pa.StructArray.from_arrays([
                     pa.array(ids, pa.list_(pa.int32())),
                     pa.array([None if x is None else len(x) for x in ids], pa.int64()),
