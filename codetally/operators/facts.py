@@ -160,12 +160,17 @@ def syntax_nodes_udf(texts: pa.Array) -> pa.Array:
     return pa.array(rows, type=_NODE_ARROW)
 
 
+# Spark repeats a deterministic function wherever a filter on its result can be
+# moved to; this keeps it at one parse per file.
+_parse_once = coded_facts_udf.asNondeterministic()
+
+
 def parse_coded(cleaned: DataFrame) -> DataFrame:
     """Add ``facts`` (coded facts) and the final ``status`` to the output of
     ``files.cleaned_files``.  Only files not settled before parsing are sent
     to Python."""
     to_parse = F.when(F.col("pre_status").isNull(), F.col("cleaned"))
-    return cleaned.withColumn("facts", coded_facts_udf(to_parse)).withColumn(
+    return cleaned.withColumn("facts", _parse_once(to_parse)).withColumn(
         "status", F.coalesce(F.col("pre_status"), F.col("facts.status"))
     )
 
@@ -173,27 +178,17 @@ def parse_coded(cleaned: DataFrame) -> DataFrame:
 def parse_failures(parsed: DataFrame) -> DataFrame:
     """One row per distinct file that does not parse, with the parser's
     error kind, message and position."""
-    # As in _view: no row filter on the parse output before the dedup.
-    failed = F.col("status") == "syntax_error"
-    per_file = parsed.select(
-        "file_id", "repository_url", "path", F.when(failed, F.col("facts.error")).alias("e")
-    ).dropDuplicates(["file_id"])
-    return per_file.where(F.col("e").isNotNull()).select(
+    e = F.col("facts.error")
+    return parsed.where((F.col("status") == "syntax_error") & e.isNotNull()).select(
         "file_id", "repository_url", "path",
-        F.col("e.kind").alias("error_kind"), F.col("e.message").alias("message"),
-        F.col("e.lineno").alias("lineno"), F.col("e.col").alias("col"),
+        e["kind"].alias("error_kind"), e["message"].alias("message"),
+        e["lineno"].alias("lineno"), e["col"].alias("col"),
     )
 
 
 def _view(parsed: DataFrame, field: str, columns: list[str]) -> DataFrame:
-    # Copies of a file carry identical facts: drop them on the compact
-    # (file_id, array) rows, never on the rows holding the file contents.
-    # Non-ok files get a NULL array rather than a row filter, which Spark
-    # would evaluate by a parse of its own.
-    per_file = parsed.select(
-        "file_id", F.when(F.col("status") == "ok", F.col(f"facts.{field}")).alias("items")
-    ).dropDuplicates(["file_id"])
-    return per_file.select("file_id", F.inline("items")).select("file_id", *columns)
+    ok = parsed.where(F.col("status") == "ok")
+    return ok.select("file_id", F.inline(f"facts.{field}")).select("file_id", *columns)
 
 
 def imported_names(parsed: DataFrame) -> DataFrame:
@@ -239,8 +234,7 @@ def comprehension_loops(parsed: DataFrame) -> DataFrame:
 def syntax_nodes(cleaned: DataFrame) -> DataFrame:
     """One row per syntax-tree node of every file that parses."""
     to_parse = F.when(F.col("pre_status").isNull(), F.col("cleaned"))
-    per_file = cleaned.select("file_id", to_parse.alias("text")).dropDuplicates(["file_id"])
-    with_nodes = per_file.select("file_id", F.inline_outer(syntax_nodes_udf("text")))
+    with_nodes = cleaned.select("file_id", F.inline_outer(syntax_nodes_udf(to_parse)))
     return with_nodes.where(F.col("node_id").isNotNull())
 
 

@@ -1,11 +1,8 @@
 """Per-file metrics over the parsed facts.
 
-Scalar metrics are array expressions over each file's facts, so they are
-computed in the same stage as the parse with no shuffle.  The one shuffle
-is keyed by ``file_id``: it collapses re-landed copies and collects the
-file's non-standard imports in the same aggregation.  Because every row of
-one file is produced by one task, partial aggregation merges them before
-the shuffle, so the shuffle carries about one compact row per file.
+All metrics are array expressions over each file's facts, so they are computed
+in the same stage as the parse and nothing is shuffled after it.  Re-landed
+copies are gone before the parse (see ``files.python_files``).
 """
 
 from __future__ import annotations
@@ -77,9 +74,9 @@ def loop_summary(hist: Column, n_comp: Column) -> Column:
 def file_stats(parsed: DataFrame, stdlib_modules: DataFrame) -> DataFrame:
     """The complete statistics record of every distinct Python file.
 
-    ``parsed`` is ``facts.parse_coded`` output (copies allowed).  Files that
-    are not ``ok`` keep their row with NULL statistics.  Intermediate arrays
-    are named columns of their own projection, so each is computed once."""
+    ``parsed`` is ``facts.parse_coded`` output.  Files that are not ``ok`` keep
+    their row with NULL statistics.  Intermediate arrays are named columns of
+    their own projection, so each is computed once."""
     ok = F.col("status") == "ok"
     arrays = parsed.select(
         "file_id", "repository_url", "path", "status", "facts",
@@ -93,9 +90,13 @@ def file_stats(parsed: DataFrame, stdlib_modules: DataFrame) -> DataFrame:
     )
     facts = F.col("facts")
     num_lines = facts["num_lines"].cast("long")
-    per_file = staged.select(
+    names = F.array_compact(F.transform(facts["imports"], lambda i: i["name"]))
+    # One array of a few hundred names, computed once for the whole query.
+    standard = stdlib_names(stdlib_modules).agg(F.collect_set("name")).scalar()
+    return staged.select(
         "file_id", "repository_url", "path", "status",
         F.when(ok, num_lines).alias("num_lines"),
+        F.when(ok, F.sort_array(F.array_except(names, standard))).alias("libraries"),
         F.when(ok, _sum_field(facts["assigns"], "n_vars")).alias("num_vars"),
         F.when(ok, F.struct(
             F.size(facts["functions"]).cast("long").alias("num_funcs"),
@@ -107,21 +108,6 @@ def file_stats(parsed: DataFrame, stdlib_modules: DataFrame) -> DataFrame:
             F.col("dup_size").alias("size"),
             F.least(F.lit(1.0), F.try_divide(F.col("dup_size"), num_lines)).alias("ratio"),
         )).alias("duplicate_code"),
-        F.when(ok, F.transform(facts["imports"], lambda i: i["name"])).alias("names"),
-    )
-    with_names = per_file.select("*", F.explode_outer("names").alias("name")).drop("names")
-    std = bounded_broadcast(stdlib_names(stdlib_modules).withColumn("is_std", F.lit(True)))
-    flagged = with_names.join(std, "name", "left")
-    value_cols = ["repository_url", "path", "status", "num_lines", "num_vars",
-                  "funcs", "loop_depth", "duplicate_code"]
-    grouped = flagged.groupBy("file_id").agg(
-        *[F.any_value(c).alias(c) for c in value_cols],
-        F.collect_set(F.when(F.col("is_std").isNull(), F.col("name"))).alias("libs"),
-    )
-    return grouped.select(
-        "file_id", "repository_url", "path", "status", "num_lines",
-        F.when(F.col("status") == "ok", F.sort_array("libs")).alias("libraries"),
-        "num_vars", "funcs", "loop_depth", "duplicate_code",
     )
 
 
@@ -186,11 +172,8 @@ def line_shingles(parsed: DataFrame, with_repository: bool = False) -> DataFrame
     """Every run of four consecutive code lines of each ok file, joined with
     no separator; ``pos`` is the run's first line."""
     keys = ["file_id", "repository_url"] if with_repository else ["file_id"]
-    # NULL code lines for non-ok files instead of a row filter (see facts._view).
-    per_file = (
-        parsed.select(*keys, F.when(F.col("status") == "ok", T.code_lines("cleaned")).alias("code"))
-        .select(*keys, T.shingles("code").alias("w"))
-        .dropDuplicates(["file_id"])
-    )
-    rows = per_file.select(*keys, F.posexplode("w").alias("pos0", "shingle"))
-    return rows.select(*keys, (F.col("pos0") + 1).cast("int").alias("pos"), "shingle")
+    code = parsed.select(*keys, F.when(F.col("status") == "ok", T.code_lines("cleaned")).alias("code"))
+    # An inner explode would have Spark build the shingles twice, once to filter.
+    rows = code.select(*keys, F.posexplode_outer(T.shingles("code")).alias("pos0", "shingle"))
+    return rows.where(F.col("pos0").isNotNull()).select(
+        *keys, (F.col("pos0") + 1).cast("int").alias("pos"), "shingle")

@@ -94,7 +94,7 @@ def file_error_isolation(spark: SparkSession, folder: str, out_dir: str | None =
     """Every Python file's analysis status; writes the reject table."""
     out_dir = out_dir or new_work_dir(spark, "file_error_isolation")
     parsed = reports.parsed_files(spark, folder)
-    status = parsed.select("file_id", "repository_url", "status").dropDuplicates(["file_id"])
+    status = parsed.select("file_id", "repository_url", "status")
     status = write_table(status, f"{out_dir}/file_status")
     write_table(status.where(F.col("status") != "ok"), f"{out_dir}/rejected_files")
     return status
