@@ -12,19 +12,34 @@ from codetally.llm import mixing, near_duplicates, pieces, repetition, secrets
 from codetally.session import new_work_dir, write_table
 from codetally.sources.tables import read_table
 
+# Documents are long rows: a task hands them to Python in batches of this many,
+# so that few of them are in memory at a time.
+BATCH_ROWS = 1000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size, which applies when a stage is written."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(name))
+    if rows <= 0 or rows > BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Only documents that pass the quality rules."""
+    _use_small_batches(spark)
     return repetition.keep_good_texts(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
+    _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, new_work_dir(spark, "drop_near_duplicates"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document, with its secrets replaced."""
+    _use_small_batches(spark)
     return secrets.redact_documents(docs)
 
 
@@ -35,6 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document."""
+    _use_small_batches(spark)
     return pieces.encode_documents(docs)
 
 
