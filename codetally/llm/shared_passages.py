@@ -29,31 +29,36 @@ CHUNKS = "ARRAY<STRUCT<digest: BINARY, start: BIGINT, end: BIGINT>>"
 _GEAR = (W.mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
+def gear_hashes(data: np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
     """The gear hash after each byte: every step doubles it and adds the byte's
-    value, so 32 bytes back nothing is left.  Summed here in doubling steps."""
+    value, so 32 bytes back nothing is left.  It starts anew at each text's
+    offset.  Summed here in doubling steps."""
+    offsets = np.array([0, len(data)]) if offsets is None else offsets
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     hashes = _GEAR[data]
     for width in (1, 2, 4, 8, 16):
         before = np.zeros_like(hashes)
         before[width:] = hashes[:-width] << np.uint32(width)
+        before[place < width] = 0
         hashes = hashes + before
     return hashes
 
 
 def borders(texts: W.Texts, radius: int = RADIUS) -> np.ndarray:
     """Where chunks begin or end: both ends of each text, and after each byte
-    whose hash is the only lowest within ``radius``."""
-    n = len(texts.data)
-    hashes = gear_hashes(texts.data)
-    around = np.full(n + 2 * radius, np.iinfo(np.uint32).max, np.uint32)
-    around[radius:radius + n] = hashes
+    whose hash is the only lowest of its text within ``radius``."""
+    hashes = gear_hashes(texts.data, texts.offsets)
+    # Texts stand ``radius`` apart, so that none sees its neighbours.
+    at = np.arange(len(hashes)) + radius * np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
+    around = np.full(len(hashes) + radius * (len(texts) + 1), np.iinfo(np.uint32).max, np.uint32)
+    around[at + radius] = hashes
     # Lowest of the next 2**k, then of any window as two that overlap.
     width, low = 1, around
     while width * 2 <= radius:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     low = np.minimum(low[:len(low) - (radius - width)], low[radius - width:])
-    own = np.flatnonzero((hashes < low[:n]) & (hashes < low[radius + 1:radius + 1 + n])) + 1
+    own = np.flatnonzero((hashes < low[at]) & (hashes < low[at + radius + 1])) + 1
     return np.union1d(own, texts.offsets)
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from codetally.llm import shared_passages as P
 from codetally.llm import words as W
@@ -32,6 +33,29 @@ def test_borders_are_the_lowest_hashes():
         assert P.borders(texts, radius).tolist() == sorted({0, len(data), *lowest})
 
 
+def test_equal_texts_are_cut_alike_beside_any_neighbours():
+    r = random.Random(4)
+    for size in range(120, 251, 5):
+        text = random_words(r, 60).encode()[:size].decode("utf-8", "ignore")
+        alone = P._chunks(next(W.slices(pa.array([text]))), P.RADIUS).to_pylist()[0]
+        beside = [random_words(r, 20), text, "", text, random_words(r, 3), text]
+        cut = P._chunks(next(W.slices(pa.array(beside))), P.RADIUS).to_pylist()
+        assert cut[1] == cut[3] == cut[5] == alone
+
+
+def test_short_copies_are_found(spark):
+    """Invented texts of 120 to 250 bytes, each twice, among others."""
+    r = random.Random(5)
+    copied = [random_words(r, 60)[:n] for n in range(120, 210, 3)]
+    docs = []
+    for text in copied * 2:
+        docs += [(len(docs), text), (len(docs) + 1, random_words(r, r.randint(1, 40)))]
+    df = spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(3)
+    found = {(x.doc_id, x.start, x.end, x.first_doc_id) for x in P.shared_passages(df, new_work_dir(spark, "t")).collect()}
+    n = 2 * len(copied)
+    assert found == {(n + 2 * i, 0, len(t.encode()), 2 * i) for i, t in enumerate(copied)}
+
+
 def test_planted_passages(spark):
     """Invented documents; every third one holds a passage of 55 words."""
     r = random.Random(3)
