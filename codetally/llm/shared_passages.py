@@ -3,12 +3,14 @@
 A gear hash rolls over each text's bytes, and a chunk ends where it is lowest
 within a radius.  Borders depend on nearby bytes only, so a passage is cut the
 same way wherever it stands and whatever is inserted before it.  Chunks are
-deduplicated by digest; neighbouring repeated chunks form a passage.
+deduplicated by digest; neighbouring repeated chunks form a passage, which is
+then extended byte by byte for as long as its original goes on alike.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codetally.llm import words as W
-from codetally.session import new_work_dir, write_table
+from codetally.session import bounded_broadcast, new_work_dir, write_table
 from codetally.sources.tables import read_table
 
 # A border is the lowest hash among this many bytes on either side.
 RADIUS = 24
-# Repeated chunks in a row are a passage from this many bytes on.
+# A repeated passage counts from this many bytes on.
 MIN_BYTES = 120
+# The gear hash depends on this many bytes.
+HASH_BYTES = 32
 
 CHUNKS = "ARRAY<STRUCT<digest: BINARY, start: BIGINT, end: BIGINT>>"
+NEAR = "ARRAY<STRUCT<at: BIGINT, ahead: BOOLEAN, near: BINARY>>"
+
+# A passage is extended by whole ones of these: words of letters of up to two
+# bytes, and any other single character.
+_UNIT = re.compile(rb"(?:[0-9A-Za-z]|[\xc2-\xdf][\x80-\xbf])+|[\xe0-\xf7][\x80-\xbf]+|.", re.DOTALL)
 
 _GEAR = (W.mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -85,6 +94,91 @@ def chunks(text: Column | str, radius: int = RADIUS) -> Column:
     return cut(text)
 
 
+def _surroundings(text: Column | str, places: Column | str, radius: int) -> Column:
+    """The bytes beside each of a text's ``places`` (``at``, and whether ``ahead``
+    of it or before it), as far as an equal passage can go on there.
+
+    A border depends on ``radius`` bytes after it and on ``radius`` and the hash's
+    bytes before it.  Equal bytes beyond the next border and that many more
+    would make the next chunk equal too."""
+    reach = radius + HASH_BYTES + 1
+
+    @F.arrow_udf(NEAR)
+    def look(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        out = []
+        for i, places in enumerate(wanted.to_pylist()):
+            part = next(W.slices(texts.slice(i, 1)))
+            cuts, data = borders(part, radius), part.data.tobytes()
+            near = []
+            for p in places:
+                at, k = p["at"], int(np.searchsorted(cuts, p["at"]))
+                if k < len(cuts) and cuts[k] == at:
+                    low, high = ((at, int(cuts[min(k + 1, len(cuts) - 1)]) + reach) if p["ahead"]
+                                 else (max(0, int(cuts[max(k - 1, 0)]) - reach), at))
+                    near.append({**p, "near": data[low:high]})
+            out.append(near)
+        return pa.array(out, pa.list_(pa.struct([("at", pa.int64()), ("ahead", pa.bool_()), ("near", pa.binary())])))
+
+    return look(text, places)
+
+
+def equal_bytes(own: bytes, other: bytes, ahead: bool) -> int:
+    """How many bytes of ``own`` go on as in ``other``, from their beginnings if
+    ``ahead``, else back from their ends; a word that differs counts not at all."""
+    n = min(len(own), len(other))
+    a, b = (own[:n], other[:n]) if ahead else (own[len(own) - n:], other[len(other) - n:])
+    # The first byte that differs holds the highest bit that does.
+    order = "big" if ahead else "little"
+    same = n - ((int.from_bytes(a, order) ^ int.from_bytes(b, order)).bit_length() + 7) // 8
+    if same in (0, len(own)):
+        return same
+    ends = [0, *(m.end() for m in _UNIT.finditer(own))]
+    if ahead:
+        return max(e for e in ends if e <= same)
+    return len(own) - min(e for e in ends if e >= len(own) - same)
+
+
+def _equal_bytes(own: str, other: str, ahead: str) -> Column:
+
+    @F.arrow_udf("BIGINT")
+    def count(own: pa.Array, other: pa.Array, ahead: pa.Array) -> pa.Array:
+        rows = zip(own.to_pylist(), other.to_pylist(), ahead.to_pylist(), strict=True)
+        return pa.array([equal_bytes(*row) for row in rows], pa.int64())
+
+    return count(own, other, ahead)
+
+
+def _in_a_row(spans: DataFrame) -> DataFrame:
+    """Add ``_run``: spans of a document that touch or overlap share one."""
+    in_text = Window.partitionBy("doc_id").orderBy("start")
+    starts_anew = F.coalesce(F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) < F.col("start"), F.lit(True))
+    return spans.withColumn("_new", starts_anew.cast("int")).withColumn("_run", F.sum("_new").over(in_text))
+
+
+def _extended(runs: DataFrame, docs: DataFrame, work_dir: str, radius: int) -> DataFrame:
+    """``runs`` with ``start`` and ``end`` moved outwards for as long as the text
+    goes on as beside the originals of their first and last chunk."""
+    sides = runs.select("doc_id", F.col("start").alias("run"), F.explode(F.array(
+        F.struct(F.lit(False).alias("ahead"), F.col("start").alias("at"), F.col("first.doc_id").alias("from_id"), F.col("first.start").alias("from_at")),
+        F.struct(F.lit(True).alias("ahead"), F.col("end").alias("at"), F.col("last.doc_id").alias("from_id"), F.col("last.end").alias("from_at")),
+    )).alias("s")).select("doc_id", "run", "s.*")
+    places = sides.select("doc_id", "at", "ahead").union(sides.select("from_id", "from_at", "ahead")).distinct().groupBy(
+        "doc_id").agg(F.collect_list(F.struct("at", "ahead")).alias("places"))
+    places = write_table(places, f"{work_dir}/places")
+    # Only texts with repeats move, as long as their ids are few enough to send.
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(places.select("doc_id")), "doc_id", "left_semi")
+    near = texts.join(places, "doc_id").select("doc_id", F.explode(_surroundings("text", "places", radius)).alias("n"))
+    near = write_table(near.groupBy("doc_id", "n.at", "n.ahead").agg(F.max("n.near").alias("near")), f"{work_dir}/near")
+    other = near.select(F.col("doc_id").alias("from_id"), F.col("at").alias("from_at"), "ahead", F.col("near").alias("other"))
+    more = sides.join(near, ["doc_id", "at", "ahead"]).join(other, ["from_id", "from_at", "ahead"]).select(
+        "doc_id", F.col("run").alias("start"), "ahead", _equal_bytes("near", "other", "ahead").alias("more")
+    ).groupBy("doc_id", "start").agg(
+        F.max(F.when(~F.col("ahead"), F.col("more"))).alias("before"), F.max(F.when(F.col("ahead"), F.col("more"))).alias("after"))
+    return runs.join(more, ["doc_id", "start"], "left").select(
+        "doc_id", (F.col("start") - F.coalesce("before", F.lit(0))).alias("start"),
+        (F.col("end") + F.coalesce("after", F.lit(0))).alias("end"), "first")
+
+
 def shared_passages(
     docs: DataFrame, work_dir: str, radius: int = RADIUS, min_bytes: int = MIN_BYTES
 ) -> DataFrame:
@@ -92,8 +186,9 @@ def shared_passages(
     UTF-8 bytes, and the smallest doc_id that its first chunk stands in.
 
     Of all places of a chunk, the one with the smallest doc_id and position is
-    its original; the others are repeats.  Repeats in a row are one passage, kept
-    from ``min_bytes`` on.  Texts without repeats give no row, nor do rows
+    its original; the others are repeats.  Repeats in a row are one passage.  It
+    is extended by the bytes beside it that equal those beside its original, and
+    kept from ``min_bytes`` on.  Texts without repeats give no row, nor do rows
     without a doc_id.  Rows that repeat a doc_id count as one document."""
     cut = write_table(
         docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(chunks("text", radius)).alias("c"))
@@ -103,11 +198,13 @@ def shared_passages(
         F.min(place).alias("original"), F.max(place).alias("last")
     ).where("original <> last").select("digest", "original")
     repeats = cut.join(originals, "digest").where(place > F.col("original"))
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    starts_anew = F.coalesce(F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) < F.col("start"), F.lit(True))
-    runs = repeats.withColumn("_new", starts_anew.cast("int")).withColumn("_run", F.sum("_new").over(in_text))
-    return runs.groupBy("doc_id", "_run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("original", "start")["doc_id"].alias("first_doc_id"),
+    original_end = F.struct(F.col("original.doc_id"), (F.col("original.start") + F.col("end") - F.col("start")).alias("end"))
+    runs = write_table(_in_a_row(repeats).groupBy("doc_id", "_run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.min_by("original", "start").alias("first"), F.max_by(original_end, "start").alias("last"),
+    ).drop("_run"), f"{work_dir}/runs")
+    return _in_a_row(_extended(runs, docs, work_dir, radius)).groupBy("doc_id", "_run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first", "start")["doc_id"].alias("first_doc_id"),
     ).where(F.col("end") - F.col("start") >= min_bytes).drop("_run")
 
 

@@ -56,6 +56,33 @@ def test_short_copies_are_found(spark):
     assert found == {(n + 2 * i, 0, len(t.encode()), 2 * i) for i, t in enumerate(copied)}
 
 
+def test_passages_are_whole_words_up_to_where_texts_differ():
+    assert P.equal_bytes(b" end of it. New", b" end of it. Now", True) == len(b" end of it. ")
+    assert P.equal_bytes(b"a look at", b"the book at", False) == len(b" at")
+    assert P.equal_bytes("好你".encode(), "好他".encode(), True) == 3
+    assert P.equal_bytes(b"same", b"same and more", True) == P.equal_bytes(b"same", b"all same", False) == 4
+    assert P.equal_bytes(b"", b"x", True) == P.equal_bytes(b"x", b"y", False) == 0
+
+
+def test_passages_are_reported_to_their_last_word(spark):
+    """Invented documents that share passages of 51 to 60 short words in pairs."""
+    r = random.Random(6)
+    docs, planted = [], {}
+    for i in range(0, 200, 2):
+        passage = " ".join("".join(r.choices("abcdefghij", k=r.randint(2, 5))) for _ in range(r.randint(51, 60)))
+        for doc_id in (i, i + 1):
+            before = random_words(r, r.randint(5, 40))
+            docs.append((doc_id, f"{before}. {passage} {random_words(r, r.randint(5, 40))}"))
+            planted[doc_id] = (len(before.encode()) + 2, len(before.encode()) + 2 + len(passage))
+    df = spark.createDataFrame(docs, "doc_id BIGINT, text STRING")
+    found = {x.doc_id: x for x in P.shared_passages(df, new_work_dir(spark, "t")).collect()}
+    assert set(found) == set(range(1, 200, 2))
+    for doc_id, x in found.items():
+        start, end = planted[doc_id]
+        assert x.first_doc_id == doc_id - 1
+        assert start - 8 <= x.start <= start and end <= x.end <= end + 8
+
+
 def test_planted_passages(spark):
     """Invented documents; every third one holds a passage of 55 words."""
     r = random.Random(3)
