@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 
 from codetally.sources.tables import read_table
 
-# A value is a secret from this many guesses on, as a power of ten.
-MIN_GUESSES = 10.0
+# A value is a secret from this many guesses on, as a power of ten: most random
+# passwords of eight characters cost more, most names and calls in code less.
+MIN_GUESSES = 12.0
 
 KINDS = ("assign", "access", "hex", "value")
 ASSIGN = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Names that credentials are assigned to, and any value after them.
+# Names that credentials are assigned to, and any value after them; one in quotes may hold spaces.
 CONTEXT = re.compile(
     r"""(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|auth)[_-]?key|credentials?)"""
-    r"""["']?\x20*[:=]\x20*(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"'<>,;]+))""")
+    r"""["']?\x20*[:=]\x20*(?:"([^"\r\n]+)"|'([^'\r\n]+)'|([^\s"'<>,;]+))""")
 # Texts without any of these, in RE2 syntax, hold no secret.
 HINT = (
     r"(?i:password|passwd|passphrase|passcode|pwd|secret|token|key|credentials?)[\"']? *[:=]"
@@ -44,6 +45,16 @@ COMMON_WORDS = (
     "autumn", "change", "changeme", "default", "example", "user", "guest", "root", "server", "database",
     "pass", "word", "your", "token", "here", "none", "null", "true", "false", "required",
 )
+# Letters that follow each other in ordinary words.
+LETTER_PAIRS = frozenset((
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic "
+    "ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un "
+    "lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev "
+    "ld ry mp fe bl ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa ef cu "
+    "rn sc gi da yo cr cl du ga qu ue ff ba ey ls va um pp ua up lu go ht ru ug ds lt pi rc rr eg au ck ew mu br bi pt "
+    "ak pu ui rg ib tl ny ki rk ys ob mm fu ph og ms ye ud mb ip ub oi rl gu dr hr cc tw ft wn nu af hu nn eo vo rv yt "
+    "nf xp gn sm fl iz ok nl my gl aw ju oa eq sy sl ps jo lf nv je nk kn gs dy hy ze ks xt bs ik dd xi sk tc lc rb bj"
+).split())
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 DATE = re.compile(r"(?a:(?:19|20)\d\d(?:[-/.]?[01]\d(?:[-/.]?[0-3]\d)?)?|[0-3]\d[-/.]?[01]\d[-/.]?(?:19|20)\d\d)")
 
@@ -56,18 +67,18 @@ _NEXT_KEY = {(a, b) for row in KEY_ROWS for x, y in zip(row, row[1:], strict=Fal
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
 
 
-def _character_cost(c: str) -> float:
-    """Tries for one more character, as a power of ten: letters of one case
-    follow each other as in words, digits and other characters do not."""
-    if c.isalpha():
-        return 1.4 if c.isupper() else 0.7
-    return 1.0 if c.isdigit() else 1.5
+# Sizes of the sets that characters are drawn from.
+_SETS = ((re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[0-9]"), 10), (re.compile("[^A-Za-z0-9]"), 33))
+# Tries for one more letter of a word, as a power of ten, and letters from which on it is one.
+WORD_LETTER = 0.7
+WORD_LENGTH = 4
 
 
 def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
     """The power of ten of the tries that the cheapest way to build ``value``
     takes.  Each part costs its own tries and a factor of two for the choice
-    of where it ends.  ``words`` maps lower-case words to their rank."""
+    of where it ends.  A character that no part explains costs as many tries as
+    the sets of characters in ``value`` have members.  ``words`` maps lower-case words to their rank."""
     if words is None:
         words = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
         longest = _LONGEST_WORD
@@ -78,8 +89,11 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
     dates: dict[int, list[int]] = {}
     for m in DATE.finditer(value):
         dates.setdefault(m.start(), []).append(m.end())
-    same = walk = 0  # where the run of equal characters, or of neighbouring keys, began
+    # Where the run of equal characters, of neighbouring keys, or of letters as in words began.
+    same = walk = spelt = 0
+    in_word = math.inf  # the cheapest way that ends inside a word
     part = math.log10(2)
+    single = math.log10(sum(size for kind, size in _SETS if kind.search(value)) or 1)
     for end in range(1, n + 1):
         c = lower[end - 1]
         if end > 1:
@@ -87,14 +101,22 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
                 same = end - 1
             if (lower[end - 2], c) not in _NEXT_KEY:
                 walk = end - 1
-        cost = best[end - 1] + _character_cost(value[end - 1])
+            if lower[end - 2:end] not in LETTER_PAIRS or value[end - 1].isupper() and value[end - 2].islower():
+                spelt, in_word = end - 1, math.inf
+        cost = best[end - 1] + single
+        in_word += WORD_LETTER
+        if end - spelt >= WORD_LENGTH:
+            start = end - WORD_LENGTH
+            capitals = value[start:end] != lower[start:end]
+            in_word = min(in_word, best[start] + WORD_LETTER * WORD_LENGTH + part * (1 + capitals))
+            cost = min(cost, in_word)
         for start in range(max(0, end - longest), end):
             rank = words.get(lower[start:end])
             if rank:
                 capitals = value[start:end] != lower[start:end]
                 cost = min(cost, best[start] + math.log10(rank + 1) + part * (1 + capitals))
         if end - same >= 3:
-            cost = min(cost, best[same] + _character_cost(value[same]) + math.log10(end - same) + part)
+            cost = min(cost, best[same] + single + math.log10(end - same) + part)
         if end - walk >= 3:
             cost = min(cost, best[walk] + math.log10(40 * (end - walk)) + part)
         best[end] = min(best[end], cost)
