@@ -251,8 +251,8 @@ def near_duplicates(
     are far more selective, and then all pairs between groups are compared.
     Steps are tables under ``work_dir``.
 
-    Texts without words are linked with nothing.  Rows that repeat a doc_id
-    share its group.  A row without a doc_id takes the group of an equal text
+    Texts without words are linked with nothing.  Groups tell rows apart by
+    doc_id, which is to be unique.  A row without a doc_id takes the group of an equal text
     that has one, else its component_id is null and it is kept."""
     signed = write_table(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), signature("text", shingle_words).alias("s"))
@@ -305,7 +305,19 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
-    """``docs`` with one document left of each group; rows without a doc_id stay."""
-    judged = write_table(near_duplicates(docs, work_dir), f"{work_dir}/judged")
-    dropped = judged.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(bounded_broadcast(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row left of each group: the one with the smallest doc_id,
+    and one without a doc_id only if no other has one.
+
+    Rows are told apart by keys of their own, written once, so doc_ids may repeat
+    or be missing."""
+    keyed = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work_dir}/keyed")
+    judged = write_table(near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), work_dir), f"{work_dir}/judged")
+    # Only groups of several rows have any that are not kept.
+    shared = judged.where("NOT kept").select("component_id").distinct()
+    members = write_table(
+        judged.join(bounded_broadcast(shared), "component_id", "left_semi").select(F.col("doc_id").alias("_row"), "component_id")
+        .join(keyed.select("_row", "doc_id"), "_row"), f"{work_dir}/members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
+    dropped = members.select("_row").join(first.select("_row"), "_row", "left_anti")
+    return keyed.join(bounded_broadcast(dropped), "_row", "left_anti").select(*docs.columns)

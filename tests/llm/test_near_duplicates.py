@@ -90,6 +90,16 @@ def test_one_of_each_group_stays(spark):
     assert drop_near_duplicates(docs.where("false"), new_work_dir(spark, "t")).count() == 0
 
 
+def test_rows_are_dropped_one_by_one(spark):
+    """Invented texts under repeated and missing doc_ids."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(5, a), (3, a + " end"), (5, b), (7, c), (7, c), (None, d), (None, d), (None, a), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    left = drop_near_duplicates(docs, new_work_dir(spark, "t")).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [
+        (3, a + " end"), (5, b), (7, c), (None, d), (None, ""), (None, None)]))
+
+
 def test_components_of_chains_and_stars(spark):
     r = random.Random(1)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, 60)] * 2
