@@ -3,7 +3,8 @@
 A package holds ``archive/data.warc.gz``, one compressed member per record, and
 ``indexes/index.cdxj`` with each record's place.  Both are stored, not packed
 again, so a reader finds them in the ZIP directory and then fetches single
-records from the package without unpacking it.
+records from the package without unpacking it.  Packages from elsewhere may hold
+several archives and indexes, under any names.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,11 +26,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codetally.session import new_work_dir, write_table
+from codetally.session import bounded_broadcast, new_work_dir, write_table
 from codetally.sources.tables import read_table
 
 RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/index.cdxj"
+# Compressed bytes of records that one task reads back.
+TASK_BYTES = 8 << 20
+
 WRITTEN = "archive STRING, records BIGINT"
 PLACES = "archive STRING, start BIGINT, length BIGINT"
 READ = "page_id BIGINT, url STRING, payload_bytes BIGINT, payload_digest STRING, record_type STRING, refers_to BIGINT, payload BINARY"
@@ -85,16 +90,17 @@ def write_archives(pages: DataFrame, out_dir: str, min_revisit_bytes: int = 0) -
                             row["page_id"], row["url"], (row["html"] or "").encode(), row["digest"], row["response_id"],
                             row["revisit"]), 1, mtime=0)
                         records.write(record)
-                        lines.append(json.dumps({"offset": at, "length": len(record)}))
+                        lines.append(json.dumps({"filename": RECORDS.rpartition("/")[2], "offset": at, "length": len(record)}))
                         at += len(record)
             package.writestr(INDEX, "\n".join(lines))
         yield pa.RecordBatch.from_pydict({"archive": [path], "records": [len(lines)]})
 
     rows = pages.select("page_id", "url", "html", _digests("html").alias("digest"))
-    responses = rows.groupBy("digest").agg(F.min("page_id").alias("response_id"))
+    # Only payloads that occur more than once; a digest may be that of very many pages.
+    responses = rows.groupBy("digest").agg(F.min("page_id").alias("response_id"), F.count("*").alias("pages")).where("pages > 1")
     large = F.octet_length(F.coalesce("html", F.lit(""))) >= min_revisit_bytes
     revisit = large & F.col("response_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response_id"))
-    known = rows.join(responses, "digest").withColumn("revisit", revisit)
+    known = rows.join(bounded_broadcast(responses.drop("pages")), "digest", "left").withColumn("revisit", revisit)
     return write_table(known.mapInArrow(write, WRITTEN), f"{out_dir}/written")
 
 
@@ -141,47 +147,86 @@ def stored_members(file: io.IOBase, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
+def record_places(file: io.IOBase, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """Start and length of each compressed record of an archive without an index,
+    found by reading it through."""
+    at, end = start, start + length
+    while at < end:
+        unpacker, read = zlib.decompressobj(31), at
+        while not unpacker.eof:
+            file.seek(read)
+            part = file.read(min(1 << 20, end - read))
+            if not part:
+                raise ValueError("an archive ends inside a record")
+            unpacker.decompress(part)
+            read += len(part)
+        read -= len(unpacker.unused_data)
+        yield at, read - at
+        at = read
+
+
+def package_records(file: io.IOBase, size: int) -> list[tuple[int, int]]:
+    """Start and length of every record of all stored archives of a package: those
+    that its indexes list, and all of an archive that no index names."""
+    members = stored_members(file, size)
+    archives = {name.rpartition("/")[2]: place for name, place in members.items() if name.startswith("archive/") and name.endswith(".gz")}
+    found: dict[str, set[tuple[int, int]]] = {}
+    for name, (start, length) in members.items():
+        if name.startswith("indexes/") and name.endswith((".cdxj", ".cdx")):
+            file.seek(start)
+            for line in file.read(length).splitlines():
+                if b"{" in line:  # a key and a time may come first
+                    entry = json.loads(line[line.index(b"{"):])
+                    found.setdefault(entry["filename"].rpartition("/")[2], set()).add((int(entry["offset"]), int(entry["length"])))
+    places = []
+    for name, (start, length) in archives.items():
+        listed = sorted(found.get(name, ()))
+        places += [(start + at, n) for at, n in listed] or record_places(file, start, length)
+    return places
+
+
 def _parse(record: bytes) -> dict:
     head, _, body = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = body[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    payload, http = body[:int(fields["content-length"])], b""
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = fields["warc-type"] == "revisit"
 
     def page(name: str) -> int | None:
-        value = fields[name].removeprefix("<urn:page:").removesuffix(">")
-        return None if value == "None" else int(value)
+        number = re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))
+        return number and int(number[1])
 
-    url = fields.get("WARC-Target-URI")
+    url = fields.get("warc-target-uri")
+    size = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
     return {
-        "page_id": page("WARC-Record-ID"),
+        "page_id": page("warc-record-id"),
         "url": url and re.sub(r"%([01][0-9A-F]|20|25|7F)", lambda m: chr(int(m[1], 16)), url),
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
-        "record_type": fields["WARC-Type"],
-        "refers_to": page("WARC-Refers-To") if revisit else None,
+        "payload_bytes": (size and int(size[1])) if revisit else len(payload),
+        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else payload_digest(payload),
+        "record_type": fields["warc-type"],
+        "refers_to": page("warc-refers-to") if revisit else None,
         "payload": None if revisit else payload,
     }
 
 
 def read_archives(archives: DataFrame, work_dir: str) -> DataFrame:
-    """Every record of the packages named in ``archive`` (see ``READ``).
+    """Every record of the packages named in ``archive`` (see ``READ``); ``page_id``
+    is null for records that ``write_archives`` did not write.
 
-    The directories are read first.  The records' places are then dealt out, so
-    that one large package is read by many tasks."""
+    The directories are read first.  The records' places are then dealt out by
+    their size, so that one large package is read by many tasks."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["archive"].to_pylist():
                 system, inner = fs.FileSystem.from_uri(path)
                 with system.open_input_file(inner) as file:
-                    members = stored_members(file, file.size())
-                    first, _ = members[RECORDS]
-                    start, length = members[INDEX]
-                    file.seek(start)
-                    index = [json.loads(line) for line in file.read(length).splitlines()]
+                    places = package_records(file, file.size())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([path] * len(index), pa.string()), pa.array([first + x["offset"] for x in index], pa.int64()),
-                    pa.array([x["length"] for x in index], pa.int64())], names=["archive", "start", "length"])
+                    pa.array([path] * len(places), pa.string()), pa.array([at for at, _ in places], pa.int64()),
+                    pa.array([n for _, n in places], pa.int64())], names=["archive", "start", "length"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -200,7 +245,8 @@ def read_archives(archives: DataFrame, work_dir: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     places = write_table(archives.select("archive").mapInArrow(locate, PLACES), f"{work_dir}/places")
-    dealt = places.repartitionByRange("archive", "start").sortWithinPartitions("archive", "start")
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    dealt = places.repartitionByRange(tasks, "archive", "start").sortWithinPartitions("archive", "start")
     return dealt.mapInArrow(fetch, READ)
 
 

@@ -49,6 +49,36 @@ def test_directory_of_other_packages():
     assert out.getvalue()[start:start + length] == b"abc" * 1000
 
 
+def test_package_from_elsewhere(spark, tmp_path):
+    """Two archives, one with usual index lines and one without an index (made up)."""
+
+    def record(kind, body, *head):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", *head, f"content-length: {len(body)}", "", ""]
+        return gzip.compress("\r\n".join(lines).encode() + body + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    first = [record("warcinfo", b"software: x"), record("response", b"HTTP/1.1 200 OK\r\n\r\n<p>1</p>", http, "WARC-Target-URI: http://a.example/")]
+    second = [record("response", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n" + bytes([i]) * 2_000_000, http) for i in range(3)]
+    path = f"{tmp_path}/other.wacz"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("archive/one.warc.gz", b"".join(first))
+        z.writestr("archive/two.warc.gz", b"".join(second))
+        z.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        z.writestr("indexes/index.cdxj", f'example,a)/ 20260101000000 {{"url": "http://a.example/", "filename": "one.warc.gz", '
+                                         f'"offset": "{len(first[0])}", "length": "{len(first[1])}"}}\n')
+    rows = A.read_archives(spark.createDataFrame([(path,)], "archive STRING"), new_work_dir(spark, "t")).collect()
+    assert sorted((r.page_id, r.url, bytes(r.payload)) for r in rows if r.url) == [(None, "http://a.example/", b"<p>1</p>")]
+    assert sorted(bytes(r.payload) for r in rows if not r.url) == [bytes([i]) * 2_000_000 for i in range(3)]
+
+
+def test_records_are_dealt_by_size(spark, monkeypatch):
+    monkeypatch.setattr(A, "TASK_BYTES", 1000)
+    df = spark.range(100).selectExpr("id AS page_id", "'u' AS url", "repeat(uuid(), 10) AS html").coalesce(1)
+    work = new_work_dir(spark, "t")
+    rows = A.read_archives(A.write_archives(df, work), work)
+    assert rows.count() == 100 and rows.rdd.getNumPartitions() > 10
+
+
 def test_pages(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
