@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codetally.session import new_work_dir, write_table
+from codetally.llm.row_keys import keyed_rows
+from codetally.session import bounded_broadcast, new_work_dir, write_table
 from codetally.sources.tables import read_table
 
 # Weights of the sources in code-point order, repeating.
@@ -80,7 +81,7 @@ def copies(
     max_copies: int = MAX_COPIES,
     seed: int = 0,
 ) -> DataFrame:
-    """``docs`` (``doc_id, source, size``) with ``source_size, target, copies``.
+    """``docs`` (``doc_id, source, size``, and maybe a ``key`` to tell equal rows apart) with ``source_size, target, copies``.
 
     ``weights`` has one row per source (null included): ``source, source_size,
     weight``.  Documents stand in order of size, so those taken are of all
@@ -88,7 +89,8 @@ def copies(
     most.  Equal rows may differ in their copies; reruns agree.  Sources
     without words have a target of 0 and nothing is taken."""
     mixed = targets(weights, mix_share, max_copies).withColumnRenamed("source", "_source")
-    in_line = ranked(docs, "source", ["size", "doc_id"], f"{work_dir}/in_line", "_rank")
+    order = ["size", "doc_id", *({"key"} & set(docs.columns))]
+    in_line = ranked(docs, "source", order, f"{work_dir}/in_line", "_rank")
     joined = in_line.join(mixed, F.col("source").eqNullSafe(F.col("_source")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # A fraction in [0, 1) that only depends on the source and the seed.
@@ -108,23 +110,27 @@ def ordered_weights(docs: DataFrame, work_dir: str) -> DataFrame:
 
 
 def _mixed(docs: DataFrame, work_dir: str) -> DataFrame:
-    sized = write_table(docs.select("doc_id", "source", n_words("text").alias("size")), f"{work_dir}/sized")
+    """``docs`` (``doc_id, source, text`` and maybe a ``key``) without the texts, and
+    with what ``copies`` adds."""
+    sized = write_table(docs.withColumn("size", n_words("text")).drop("text"), f"{work_dir}/sized")
     return copies(sized, ordered_weights(sized, work_dir), work_dir)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the words that the mix takes from it."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return _mixed(docs, new_work_dir(spark, "mixed_documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
 
 
 def mix_documents(docs: DataFrame, work_dir: str) -> DataFrame:
-    """The mix itself: each document as often as it is taken.  Rows without a
-    doc_id are taken once; of rows that repeat a doc_id, each follows the first."""
-    taken = write_table(_mixed(docs, work_dir), f"{work_dir}/taken")
-    per_id = taken.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    changed = write_table(per_id.where("_copies <> 1"), f"{work_dir}/changed")
-    repeated = docs.join(changed, "doc_id", "left").withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))))
-    return repeated.select(*docs.columns)
+    """The mix itself: each row of ``docs`` as often as it is taken.
+
+    ``docs`` is a table as read from Parquet files, or rows without any file.  Rows
+    are told apart by keys of their own, so doc_ids may repeat or be missing."""
+    keyed = keyed_rows(docs, work_dir)
+    taken = _mixed(keyed.select("row.doc_id", "row.source", "row.text", "key"), work_dir)
+    changed = write_table(taken.where("copies <> 1").select("key", "copies"), f"{work_dir}/changed")
+    number = F.coalesce("copies", F.lit(1)).cast("int")
+    repeated = keyed.join(bounded_broadcast(changed), "key", "left").withColumn("copy", F.explode(F.array_repeat(F.lit(0), number)))
+    return repeated.select("row.*")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from codetally.llm import words as W
 from codetally.llm.components import components
+from codetally.llm.row_keys import keyed_rows
 from codetally.session import bounded_broadcast, new_work_dir, write_table
 from codetally.sources.tables import read_table
 
@@ -193,22 +194,32 @@ def _between_groups(mixed: DataFrame, min_percent: int) -> DataFrame:
     """Pairs of different groups that can be similar enough: everyone outside a
     list's largest group with all of its other groups.
 
-    Two exact limits are part of the join.  A value that a document has alone
-    is in no intersection, and each class of hashes whose parity differs holds
-    a value that only one of the two has."""
-    columns = ["id", "component", "n_shingles", "alone", "parity"]
-    outside = mixed.where("component <> main").select(
-        "value", F.struct(*columns).alias("x"))
-    x, y = F.col("x"), F.struct(*columns)
-    most = F.least(x["n_shingles"] - x["alone"], y["n_shingles"] - y["alone"])
+    A value that a document has alone is in no intersection.  Someone with many of
+    those is tied: only a document smaller than itself can be similar enough.  So
+    two tied ones never are, and meet in no join; pages that share a template and
+    little else are all tied.  Two exact limits on each pair are part of the
+    joins: the sizes, and that each class of hashes whose parity differs holds a
+    value that only one of the two has."""
+    columns = ["id", "component", "n_shingles", "shared", "parity"]
+    whole = 100 + min_percent
+    members = mixed.withColumn("shared", F.col("n_shingles") - F.col("alone")).select(
+        "value", F.struct(*columns).alias("m"), (F.col("component") == F.col("main")).alias("in_main"),
+        (F.col("shared") * whole < 2 * min_percent * F.col("n_shingles")).alias("tied"))
+    outside, x, y = members.where("NOT in_main"), F.col("x"), F.col("y")
     total = x["n_shingles"] + y["n_shingles"]
     differing = sum((F.bit_count(x["parity"][i].bitwiseXOR(y["parity"][i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    return outside.join(mixed, "value").where(
+    fits = (
         (x["component"] != y["component"])
-        & ((y["component"] == F.col("main")) | (x["id"] < y["id"]))
-        & (most * 100 >= (total - most) * min_percent)
-        & (differing * (100 + min_percent) <= total * (100 - min_percent))
-    ).select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")).distinct()
+        & (F.least(x["shared"], y["shared"]) * whole >= total * min_percent)
+        & (differing * whole <= total * (100 - min_percent))
+    )
+    free = outside.where("NOT tied").select("value", F.col("m").alias("x"))
+    others = members.select("value", F.col("m").alias("y"), (~F.col("in_main") & ~F.col("tied")).alias("also_free"))
+    tied = outside.where("tied").select("value", F.col("m").alias("x"))
+    main = members.where("in_main AND NOT tied").select("value", F.col("m").alias("y"))
+    pairs = free.join(others, "value").where(fits & (~F.col("also_free") | (x["id"] < y["id"]))).select("x.id", "y.id").union(
+        tied.join(main, "value").where(fits).select("x.id", "y.id")).toDF("x", "y")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -308,16 +319,17 @@ def drop_near_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
     """``docs`` with one row left of each group: the one with the smallest doc_id,
     and one without a doc_id only if no other has one.
 
-    Rows are told apart by keys of their own, written once, so doc_ids may repeat
-    or be missing."""
-    keyed = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work_dir}/keyed")
-    judged = write_table(near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), work_dir), f"{work_dir}/judged")
+    ``docs`` is a table as read from Parquet files, or rows without any file.
+    Rows are told apart by keys of their own, so doc_ids may repeat or be missing."""
+    keyed = keyed_rows(docs, work_dir)
+    texts = keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    judged = write_table(near_duplicates(texts, work_dir), f"{work_dir}/judged")
     # Only groups of several rows have any that are not kept.
     shared = judged.where("NOT kept").select("component_id").distinct()
     members = write_table(
-        judged.join(bounded_broadcast(shared), "component_id", "left_semi").select(F.col("doc_id").alias("_row"), "component_id")
-        .join(keyed.select("_row", "doc_id"), "_row"), f"{work_dir}/members")
+        judged.join(bounded_broadcast(shared), "component_id", "left_semi").select(F.col("doc_id").alias("key"), "component_id")
+        .join(keyed.select("key", "row.doc_id"), "key"), f"{work_dir}/members")
     first = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
-    dropped = members.select("_row").join(first.select("_row"), "_row", "left_anti")
-    return keyed.join(bounded_broadcast(dropped), "_row", "left_anti").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"].alias("key"))
+    dropped = members.select("key").join(first.select("key"), "key", "left_anti")
+    return keyed.join(bounded_broadcast(dropped), "key", "left_anti").select("row.*")

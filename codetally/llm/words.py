@@ -2,8 +2,9 @@
 
 A word is a maximal run of bytes other than space and ASCII 9-13.  Texts are
 UTF-8, where those bytes never occur inside another character, so all of this
-works on bytes.  Columns are cut into slices of a few MB, never inside a text,
-which bounds the memory of a task (a single longer text is one slice).
+works on bytes.  Columns are cut into small slices, never inside a text, which
+bounds the memory of a task: arrays take some ten times as much as the text
+(a single longer text is one slice).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
@@ -104,7 +105,7 @@ _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd multiplier and of its inverse modulo 2**64."""
     if len(_POWERS["up"]) <= n:
-        size = max(n + 1, 2 * SLICE_BYTES)
+        size = max(n, SLICE_BYTES) + 1
         inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
         for name, factor in (("up", _MULTIPLIER), ("down", inverse)):
             steps = np.full(size, factor)

@@ -64,6 +64,14 @@ def test_odd_sources(spark, tmp_path):
     check(M.mixed_documents(spark, str(tmp_path)).collect(), docs)
 
 
+def test_rows_without_ids_follow_the_weights(spark):
+    """All of one source's rows lack a doc_id, those of another share one."""
+    rows = [(None, f"a{i} " * 5, "a") for i in range(100)] + [(7, f"b{i} " * 5, "b") for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING").selectExpr("*", "1 AS key", "2 AS copies")
+    out = M.mix_documents(df, new_work_dir(spark, "t")).groupBy("source").count().collect()
+    assert out and {r["source"]: r["count"] for r in out} == {"a": 200, "b": 100}
+
+
 def test_mix_repeats_rows(spark):
     docs = [(i, "w " * (i % 7), "big" if i % 3 else None, i) for i in range(60)] + [(None, "x", "big", 1)]
     df = spark.createDataFrame(docs, "doc_id BIGINT, text STRING, source STRING, size INT")
@@ -74,5 +82,5 @@ def test_mix_repeats_rows(spark):
     got = {}
     for row in out.collect():
         got[row.doc_id] = got.get(row.doc_id, 0) + 1
-    assert got == {i: n for i, n in taken.items() if n and i is not None} | {None: 1}
+    assert got == {i: n for i, n in taken.items() if n}
     assert M.mix_documents(df.where("false"), f"{work}/c").count() == 0

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from codetally.llm import near_duplicates as N
 from codetally.llm.components import components
 from codetally.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from codetally.session import new_work_dir
@@ -80,6 +81,26 @@ def test_documents_match_all_pairs(spark, data_dir):
     assert {r[0]: tuple(r[1:]) for r in got} == expected(docs, 4)
 
 
+def test_pages_of_one_template_meet_in_few_pairs(spark, monkeypatch):
+    """Invented pages that share most words, but too few to be near duplicates."""
+    r = random.Random(3)
+    template = [f"t{i}" for i in range(340)]
+    docs = [(i, " ".join(template + [f"w{r.random()}" for _ in range(60)])) for i in range(300)]
+    docs += [(300 + i, docs[i][1] + " end") for i in range(20)]
+    met = []
+
+    def counted(mixed, min_percent, between=N._between_groups):
+        pairs = between(mixed, min_percent)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(N, "_between_groups", counted)
+    df = spark.createDataFrame(docs, "doc_id BIGINT, text STRING")
+    got = near_duplicates(df, new_work_dir(spark, "t")).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == expected(docs, 5)
+    assert met == [0]
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(3, text, "a"), (1, text, None), (2, text + " end", "a"), (None, "x y", "b"), (9, None, "b")]
