@@ -15,14 +15,15 @@ from codetally.sources.tables import read_table
 # Documents are long rows: a task hands them to Python in batches of this many,
 # so that few of them are in memory at a time.
 BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """Lower the session's batch size, which applies when a stage is written."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    rows = int(spark.conf.get(name))
+    """Lower the session's batch size, which applies when a stage is written.
+    ``run`` restores it; who calls stages one by one restores it after the write."""
+    rows = int(spark.conf.get(BATCH_SETTING))
     if rows <= 0 or rows > BATCH_ROWS:
-        spark.conf.set(name, BATCH_ROWS)
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -67,6 +68,10 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages, over the documents table."""
     docs = read_table(spark, tables_dir, "documents")
     work_dir = new_work_dir(spark, "corpus_pipeline")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = write_table(stage(spark, docs, tables_dir), f"{work_dir}/{number}")
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            docs = write_table(stage(spark, docs, tables_dir), f"{work_dir}/{number}")
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
