@@ -29,6 +29,7 @@ is not a plain assignment.
 from __future__ import annotations
 
 import ast
+import hashlib
 import re
 import typing
 
@@ -318,3 +319,50 @@ def syntax_nodes(text: str) -> list[dict]:
             )
         stack.extend(reversed(pending))
     return rows
+
+
+def _shape_parts(node: ast.AST) -> list[tuple[str, list]]:
+    """The fields of a node that hold nodes, each with its entries.  An absent
+    entry of a list is kept as None; names and values are left out."""
+    parts = []
+    for name, value in ast.iter_fields(node):
+        entries = value if isinstance(value, list) else [value]
+        kept = [v for v in entries if isinstance(v, ast.AST) or (v is None and isinstance(value, list))]
+        if kept:
+            parts.append((name, kept))
+    return parts
+
+
+def function_shapes(text: str) -> list[dict]:
+    """Every reached non-async ``def`` with the number of statements inside it and
+    a digest of its shape: the types of its nodes, by field and in order."""
+    tokens: list[str] = []
+    functions: list[dict] = []
+    n_statements = 0
+    # A node to enter, with whether it is reached; text to write; or a function to close.
+    stack: list[tuple[ast.AST, bool] | str | tuple[dict, int, int]] = [(ast.parse(text), True)]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, str):
+            tokens.append(item)
+            continue
+        if isinstance(item[0], dict):
+            function, first, before = item
+            function["n_statements"] = n_statements - before
+            function["shape"] = hashlib.sha256("".join(tokens[first:]).encode()).digest()
+            functions.append(function)
+            continue
+        node, reached = item
+        n_statements += isinstance(node, ast.stmt)
+        if reached and isinstance(node, ast.FunctionDef):
+            stack.append(({"lineno": node.lineno, "col": node.col_offset, "name": node.name}, len(tokens), n_statements))
+        tokens.append(f"({type(node).__name__}")
+        followed = _FOLLOWED.get(type(node))
+        inside: list[tuple[ast.AST, bool] | str] = []
+        for name, entries in _shape_parts(node):
+            inside.append(f" {name}:")
+            child_reached = reached and (followed is None or name in followed)
+            inside += ["-" if v is None else (v, child_reached) for v in entries]
+        stack.append(")")
+        stack.extend(reversed(inside))
+    return functions

@@ -160,6 +160,29 @@ def syntax_nodes_udf(texts: pa.Array) -> pa.Array:
     return pa.array(rows, type=_NODE_ARROW)
 
 
+_SHAPE_ARROW = pa.list_(pa.struct([
+    ("lineno", _i32), ("col", _i32), ("name", _str), ("n_statements", _i32), ("shape", pa.binary()),
+]))
+SHAPES = from_arrow_type(_SHAPE_ARROW)
+
+
+def _shapes_one(text):
+    if text is None:
+        return None
+    try:
+        return syntax.function_shapes(text)
+    except (SyntaxError, ValueError, RecursionError, MemoryError):
+        return None
+
+
+@F.arrow_udf(SHAPES)
+def function_shapes_udf(texts: pa.Array) -> pa.Array:
+    """The shape of every reached function of each cleaned text."""
+    with _no_cyclic_gc():
+        rows = [_shapes_one(t) for t in texts.to_pylist()]
+    return pa.array(rows, type=_SHAPE_ARROW)
+
+
 # Spark repeats a deterministic function wherever a filter on its result can be
 # moved to; this keeps it at one parse per file.
 _parse_once = coded_facts_udf.asNondeterministic()
@@ -238,6 +261,13 @@ def syntax_nodes(cleaned: DataFrame) -> DataFrame:
     return with_nodes.where(F.col("node_id").isNotNull())
 
 
+def function_shapes(cleaned: DataFrame) -> DataFrame:
+    """One row per reached function of every file that parses, with its shape."""
+    to_parse = F.when(F.col("pre_status").isNull(), F.col("cleaned"))
+    rows = cleaned.select("file_id", "repository_url", F.inline_outer(function_shapes_udf(to_parse)))
+    return rows.where(F.col("lineno").isNotNull())
+
+
 def reached_nodes(nodes: DataFrame) -> DataFrame:
     """The nodes the metrics visit, each once."""
     return nodes.where(F.col("reached"))

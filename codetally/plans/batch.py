@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codetally.operators import associations, clones, run_health, shared_code
 from codetally.operators import corpus as C
 from codetally.operators import documented as D
 from codetally.operators import facts as X
@@ -241,6 +242,34 @@ def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Copied code ----------------------------------------------------------------
+
+def function_clones(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Functions of at least four statements that their repository holds more
+    than once, renamed variables and changed values aside."""
+    out_dir = out_dir or new_work_dir(spark, "function_clones")
+    shapes = write_table(X.function_shapes(P.cleaned_files(_files(spark, folder))), f"{out_dir}/shapes")
+    return clones.function_clones(shapes)
+
+
+def _digests(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    files = write_table(shared_code.file_digests(reports.parsed_files(spark, folder)), f"{out_dir}/files")
+    return files, write_table(shared_code.repository_blocks(files), f"{out_dir}/blocks")
+
+
+def repo_shared_code(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per repository, how much of its code also occurs in other repositories."""
+    files, blocks = _digests(spark, folder, out_dir or new_work_dir(spark, "repo_shared_code"))
+    return shared_code.repo_shared_code(_t(spark, folder, "source_files"), files, blocks)
+
+
+def repo_families(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Forks, mirrors and other near copies of a repository as one family."""
+    out_dir = out_dir or new_work_dir(spark, "repo_families")
+    _, blocks = _digests(spark, folder, out_dir)
+    return shared_code.repo_families(_t(spark, folder, "source_files"), blocks, out_dir)
+
+
 # Reports as JSON ------------------------------------------------------------
 
 def report_to_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +310,20 @@ def results_upsert(spark: SparkSession, folder: str, out_dir: str | None = None)
     return write_table(J.merge_results(first, incoming), f"{out_dir}/results_v2")
 
 
+def corpus_metric_distribution(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Mean, extremes and exact percentiles of each metric over the latest
+    reports of all repositories with code."""
+    out_dir = out_dir or new_work_dir(spark, "corpus_metric_distribution")
+    latest = J.merge_results(None, J.valid_results(_t(spark, folder, "result_messages")))
+    return run_health.metric_distribution(latest, out_dir)
+
+
+def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, how far the run got with it."""
+    return run_health.run_reconciliation(*(_t(spark, folder, name) for name in (
+        "repo_urls", "url_queue", "fetch_attempts", "source_files", "result_messages")))
+
+
 def pending_urls(spark: SparkSession, folder: str) -> DataFrame:
     return J.pending_urls(_t(spark, folder, "url_queue"), _t(spark, folder, "result_messages"))
 
@@ -353,6 +396,13 @@ def library_first_component_counts(spark: SparkSession, folder: str) -> DataFram
     return D.package_repo_counts(_documented(spark, folder))
 
 
+def library_associations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """External packages that repositories use together."""
+    out_dir = out_dir or new_work_dir(spark, "library_associations")
+    libraries = _documented(spark, folder, out_dir).select("repository_url", F.explode("libraries").alias("package"))
+    return associations.library_associations(write_table(libraries, f"{out_dir}/packages"))
+
+
 def repo_report_comparison(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per line of the URL list, the coded and the documented report side by
     side with their differences, showing where the two definitions diverge."""
