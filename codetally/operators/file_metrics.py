@@ -168,12 +168,15 @@ def loop_height_histogram(loops: DataFrame) -> DataFrame:
     return hist.where(F.col("n") > 0)
 
 
-def line_shingles(parsed: DataFrame, with_repository: bool = False) -> DataFrame:
+def file_code(parsed: DataFrame) -> DataFrame:
+    """``file_id, repository_url, code``: the code lines of each file; NULL unless it is ok."""
+    return parsed.select(
+        "file_id", "repository_url", F.when(F.col("status") == "ok", T.code_lines("cleaned")).alias("code"))
+
+
+def line_shingles(parsed: DataFrame) -> DataFrame:
     """Every run of four consecutive code lines of each ok file, joined with
     no separator; ``pos`` is the run's first line."""
-    keys = ["file_id", "repository_url"] if with_repository else ["file_id"]
-    code = parsed.select(*keys, F.when(F.col("status") == "ok", T.code_lines("cleaned")).alias("code"))
     # An inner explode would have Spark build the shingles twice, once to filter.
-    rows = code.select(*keys, F.posexplode_outer(T.shingles("code")).alias("pos0", "shingle"))
-    return rows.where(F.col("pos0").isNotNull()).select(
-        *keys, (F.col("pos0") + 1).cast("int").alias("pos"), "shingle")
+    rows = file_code(parsed).select("file_id", F.posexplode_outer(T.shingles("code")).alias("pos0", "shingle"))
+    return rows.where(F.col("pos0").isNotNull()).select("file_id", (F.col("pos0") + 1).cast("int").alias("pos"), "shingle")

@@ -10,11 +10,13 @@ All steps here are built-in expressions; none needs Python.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codetally.functions import text as T
 from codetally.functions.sql_text import duckdb_strip
+from codetally.session import bounded_broadcast
 
 PYTHON_EXT = ".py"
 
@@ -54,15 +56,40 @@ def source_file_validation(source_files: DataFrame, ext: str = PYTHON_EXT) -> Da
     )
 
 
+def _has_places(table: DataFrame) -> bool:
+    """Whether rows know their file and their place in it (Parquet scans do)."""
+    try:
+        table.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
 def python_files(source_files: DataFrame, ext: str = PYTHON_EXT) -> DataFrame:
     """Distinct Python file entries with their bytes.
 
     Copies of a re-landed file are dropped here, before its text is read or
-    parsed: one shuffle of the contents, which costs far less per byte than
-    parsing and also spreads the files over the cluster."""
-    return distinct_files(source_files.where(is_python_entry(ext)).select(
-        "file_id", "repository_url", "path", "content"
-    ))
+    parsed.  They are found by ``file_id`` alone, and each is known by its file and
+    its place there, so contents stay where they are read while the repeated ids are
+    few enough to broadcast.  Rows that come from no Parquet scan are shuffled."""
+    columns = ["file_id", "repository_url", "path", "content"]
+    found = source_files.where(is_python_entry(ext))
+    if not _has_places(source_files):
+        return distinct_files(found.select(*columns))
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    repeated = found.select("file_id", place).groupBy("file_id").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("file_id", "first")
+    placed = found.select(*columns, place).join(bounded_broadcast(repeated), "file_id", "left")
+    return placed.where(F.col("first").isNull() | (F.col("place") == F.col("first"))).select(*columns)
+
+
+def files_to_parse(source_files: DataFrame) -> DataFrame:
+    """``python_files``, spread over all cores.
+
+    Parsing takes far longer than reading.  A table with fewer splits than cores is
+    therefore dealt out anew; a larger one is parsed where it is read."""
+    files, cores = python_files(source_files), source_files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(4 * cores, "file_id") if source_files.rdd.getNumPartitions() < cores else files
 
 
 def file_text_read(files: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def file_error_isolation(spark: SparkSession, folder: str, out_dir: str | None =
 
 def syntax_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """All syntax-tree nodes of every file that parses, linked to parents."""
-    return X.syntax_nodes(P.cleaned_files(_files(spark, folder)))
+    return X.syntax_nodes(P.cleaned_files(P.files_to_parse(_t(spark, folder, "source_files"))))
 
 
 def reached_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,9 +231,11 @@ def library_repo_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.library_repo_counts(_stats(spark, folder))
 
 
-def repo_duplicate_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    rows = M.line_shingles(reports.parsed_files(spark, folder), with_repository=True)
-    return C.repo_duplicate_blocks(rows)
+def repo_duplicate_blocks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Four-line blocks that several files of one repository have."""
+    out_dir = out_dir or new_work_dir(spark, "repo_duplicate_blocks")
+    lines = write_table(M.file_code(reports.parsed_files(spark, folder)), f"{out_dir}/code")
+    return C.repo_duplicate_blocks(lines)
 
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +250,8 @@ def function_clones(spark: SparkSession, folder: str, out_dir: str | None = None
     """Functions of at least four statements that their repository holds more
     than once, renamed variables and changed values aside."""
     out_dir = out_dir or new_work_dir(spark, "function_clones")
-    shapes = write_table(X.function_shapes(P.cleaned_files(_files(spark, folder))), f"{out_dir}/shapes")
+    files = P.files_to_parse(_t(spark, folder, "source_files"))
+    shapes = write_table(X.function_shapes(P.cleaned_files(files)), f"{out_dir}/shapes")
     return clones.function_clones(shapes)
 
 
@@ -349,7 +352,7 @@ def _documented(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     once, since both the numeric totals and the libraries read them."""
     out_dir = out_dir or new_work_dir(spark, "documented")
     source_files = _t(spark, folder, "source_files")
-    entries = P.python_files(source_files)
+    entries = P.files_to_parse(source_files)
     docs = write_table(D.documented_files(D.parse_documented(entries)), f"{out_dir}/documented_files")
     return D.documented_metrics(docs, P.extension_filter(source_files), _t(spark, folder, "stdlib_modules"))
 

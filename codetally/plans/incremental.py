@@ -75,7 +75,7 @@ def _update_metrics(
         if changed.isEmpty() and known.join(landed, ENTRIES, "left_anti").isEmpty():
             return None
     urls = bounded_broadcast(changed.select("repository_url"))
-    files = P.python_files(source_files.join(urls, "repository_url", "left_semi"))
+    files = P.files_to_parse(source_files.join(urls, "repository_url", "left_semi"))
     stats = write_table(
         M.file_stats(X.parse_coded(P.cleaned_files(files)), stdlib_modules),
         f"{state_dir}/stats/v={version}",

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,8 +54,11 @@ def test_copies_are_dropped_before_the_parse(spark):
     "file_text_read", "print_rewrite", "blank_line_removal", "empty_file_filter", "line_normalize",
     "comment_line_filter", "syntax_nodes", "reached_nodes",
 ])
-def test_building_a_job_reads_no_contents(spark, data_dir, name):
+def test_building_a_job_reads_no_contents(spark, data_dir, name, monkeypatch):
+    """All that building may run is the count of repeated ids, which reads no contents."""
     folder = os.path.join(data_dir, "sf0.001")
+    counted = []
+    monkeypatch.setattr(P, "bounded_broadcast", lambda df: counted.append(df) or F.broadcast(df))
 
     def jobs_started(group, build):
         spark.sparkContext.setJobGroup(group, group)
@@ -63,3 +67,13 @@ def test_building_a_job_reads_no_contents(spark, data_dir, name):
 
     opened = jobs_started(f"open {name}", lambda: read_table(spark, folder, "source_files"))
     assert jobs_started(f"build {name}", lambda: getattr(batch, name)(spark, folder)) == opened
+    schemas = re.findall(r"ReadSchema: (\S+)", counted[0]._jdf.queryExecution().executedPlan().toString())
+    assert len(counted) == 1 and schemas and not any("content" in x for x in schemas)
+
+
+def test_copies_never_meet_in_a_shuffle(spark, tmp_path):
+    spark.createDataFrame(_rows(2), SCHEMA).repartition(3).write.parquet(f"{tmp_path}/landed")
+    files = P.file_text_read(P.python_files(spark.read.parquet(f"{tmp_path}/landed")))
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if re.search("(Exchange hash|Exchange Round|Sort ).*content", line)]
+    assert sorted(r.file_id for r in files.collect()) == list(range(60))

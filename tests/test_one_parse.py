@@ -8,11 +8,13 @@ import os
 
 import pytest
 
+from codetally.operators import file_metrics as M
+from codetally.operators import shared_code
 from codetally.plans import batch, reports
 
 LAZY_JOBS = [
     "import_refs", "from_import_refs", "function_defs", "variable_defs", "loop_heights",
-    "comprehension_loops", "external_imports", "line_shingles", "repo_duplicate_blocks",
+    "comprehension_loops", "external_imports", "line_shingles",
     "file_code_lines", "file_libraries", "loop_height_histogram", "library_repo_counts",
     "corpus_totals", "repo_lines", "repo_zero_fill", "repo_file_outcomes",
     "file_parse_failures", "syntax_nodes", "reached_nodes",
@@ -35,6 +37,17 @@ def test_file_stats_parse_once(spark, data_dir):
     assert _python_steps(df) == 1
 
 
+@pytest.mark.parametrize("step", [M.file_code, shared_code.file_digests])
+def test_written_steps_parse_once(spark, data_dir, step):
+    assert _python_steps(step(reports.parsed_files(spark, os.path.join(data_dir, "sf0.001")))) == 1
+
+
+def test_jobs_over_written_steps_do_not_parse(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in ("repo_duplicate_blocks", "function_clones", "repo_shared_code"):
+        assert _python_steps(getattr(batch, name)(spark, folder)) == 0
+
+
 def test_documented_parse_once(spark, data_dir):
     from codetally.operators import documented as D
     from codetally.operators import files as P
