@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codetally.functions import text as T
 from codetally.operators import fetch_log as L
-from codetally.session import bounded_broadcast
+from codetally.session import bounded_broadcast, write_table
 
 STATUSES = ["ok", "empty", "no_code", "syntax_error", "decode_error"]
 
@@ -42,19 +42,24 @@ def corpus_totals(repo_urls: DataFrame, source_files: DataFrame, stats: DataFram
     return totals.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in totals.columns])
 
 
-def repo_duplicate_blocks(code: DataFrame) -> DataFrame:
+def _blocks(code: DataFrame) -> DataFrame:
+    """Every block of four code lines with a 64-bit hash of its text."""
+    blocks = code.select("repository_url", "file_id", F.explode_outer(T.shingles("code")).alias("shingle"))
+    return blocks.where(F.col("shingle").isNotNull()).withColumn("hash", F.xxhash64("shingle"))
+
+
+def repo_duplicate_blocks(code: DataFrame, work_dir: str) -> DataFrame:
     """Blocks of four code lines that occur in two or more files of the same repository.
 
     ``code`` is a written table of each file's code lines (``file_metrics.file_code``).
-    Most blocks are in one file only, so they are first told apart by a 64-bit hash;
-    the text is moved and counted exactly only where a hash occurs in several files.
-    That count is by (repository, block, file) first, so that a block pasted into very
-    many files of one repository is spread over many tasks."""
-    blocks = code.select("repository_url", "file_id", F.explode_outer(T.shingles("code")).alias("shingle")).where(
-        F.col("shingle").isNotNull()).withColumn("hash", F.xxhash64("shingle"))
-    several = blocks.groupBy("repository_url", "hash").agg(
-        F.min("file_id").alias("first"), F.max("file_id").alias("last")).where("first <> last").select("repository_url", "hash")
-    per_file = blocks.join(bounded_broadcast(several), ["repository_url", "hash"], "left_semi").groupBy(
+    Most blocks are in one file only, so hashes are compared first (and written under
+    ``work_dir``); text is moved and counted exactly only where a hash occurs in
+    several files.  That count is by (repository, block, file) first, so that a block
+    pasted into very many files of one repository is spread over many tasks."""
+    several = write_table(
+        _blocks(code).groupBy("repository_url", "hash").agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"))
+        .where("first <> last").select("repository_url", "hash"), f"{work_dir}/repeated")
+    per_file = _blocks(code).join(bounded_broadcast(several), ["repository_url", "hash"], "left_semi").groupBy(
         "repository_url", "shingle", "file_id").agg(F.count("*").alias("n"))
     per_block = per_file.groupBy("repository_url", "shingle").agg(
         F.count("*").cast("long").alias("n_files"), F.sum("n").cast("long").alias("n_occurrences")

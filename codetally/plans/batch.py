@@ -235,7 +235,7 @@ def repo_duplicate_blocks(spark: SparkSession, folder: str, out_dir: str | None
     """Four-line blocks that several files of one repository have."""
     out_dir = out_dir or new_work_dir(spark, "repo_duplicate_blocks")
     lines = write_table(M.file_code(reports.parsed_files(spark, folder)), f"{out_dir}/code")
-    return C.repo_duplicate_blocks(lines)
+    return C.repo_duplicate_blocks(lines, out_dir)
 
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
