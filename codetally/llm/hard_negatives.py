@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codetally.llm.row_keys import one_row_each
 from codetally.llm.top_products import whole_numbers
 from codetally.session import bounded_broadcast, new_work_dir, write_table
 from codetally.sources.tables import read_table
@@ -46,15 +47,6 @@ PACKED = ("dimension INT, label INT, ids BINARY, vectors BINARY, angles BINARY,
 FOUND = "anchor_id BIGINT, window INT, id BIGINT, score BIGINT"
 
 
-def one_row_each(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` with one row per ``key``: the smallest by its other columns.  Only
-    rows whose key repeats are shuffled."""
-    others = [c for c in rows.columns if c != key]
-    repeated = bounded_broadcast(rows.groupBy(key).count().where("count > 1").select(key))
-    least = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.min(F.struct(*others)).alias("row"))
-    return rows.join(repeated, key, "left_anti").select(key, *others).union(least.select(key, *(f"row.{c}" for c in others)))
-
-
 def directions(rows: DataFrame) -> dict[int, np.ndarray]:
     """For each dimension, unit vectors that point apart, chosen from
     ``SAMPLE_ROWS`` rows.  They affect the speed alone."""

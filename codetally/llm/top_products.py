@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codetally.llm.row_keys import one_row_each
 from codetally.session import new_work_dir, write_table
 from codetally.sources.tables import read_table
 
@@ -27,7 +28,7 @@ COORDINATE_COSINE = 0.5
 FOCUS = 4
 
 NO_FLOOR = -(1 << 63)
-BLOCK = "dimension INT, block BIGINT, ids BINARY, vectors BINARY, floors BINARY, longest DOUBLE"
+BLOCK = "dimension INT, block BIGINT, ids BINARY, vectors BINARY, floors BINARY, lowest BIGINT, longest DOUBLE"
 BEST = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
@@ -54,8 +55,9 @@ def _blocks(rows: DataFrame, size: int, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([
                         pa.array([dimension[at]], pa.int32()), pa.array([part["id"][0].as_py()], pa.int64()),
                         pa.array([np.asarray(part["id"]).tobytes()]), pa.array([vectors.tobytes()]),
-                        pa.array([np.asarray(part["floor"]).tobytes()]), pa.array([float(np.sqrt(squares.sum(1).max()))]),
-                    ], names=["dimension", "block", "ids", "vectors", "floors", "longest"])
+                        pa.array([np.asarray(part["floor"]).tobytes()]), pa.array([np.asarray(part["floor"]).min()]),
+                        pa.array([float(np.sqrt(squares.sum(1).max()))]),
+                    ], names=["dimension", "block", "ids", "vectors", "floors", "lowest", "longest"])
 
     length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     keyed = rows.where("id IS NOT NULL AND vector IS NOT NULL").select(
@@ -124,17 +126,19 @@ def top_products(vectors: DataFrame, queries: DataFrame, work_dir: str, k: int =
     """``query_id, rank, vec_id, score``: the k best inner products of each query
     with all ``vectors`` but those of its own id; ties go to the smaller id.
 
-    Both tables have ``id BIGINT, vector ARRAY<BIGINT>``, ids are unique, and
-    products must fit 64 bits.  Rows with a null take no part, and vectors are
+    Both tables have ``id BIGINT, vector ARRAY<BIGINT>``, and products must fit
+    64 bits.  Rows with a null take no part, of rows that repeat an id one does, and vectors are
     only compared with others of their dimension.  Queries and vectors meet in
     blocks.  The bucket of the longest vectors comes first: the k-th best score
     there is a floor, which later rules out only what cannot be among the best."""
     no_floor = F.lit(NO_FLOOR).cast("bigint").alias("floor")
-    buckets = _blocks(vectors.select("id", "vector", no_floor), BUCKET, f"{work_dir}/buckets").drop("floors")
+    vectors, queries = (
+        one_row_each(t.select("id", "vector").where("id IS NOT NULL AND vector IS NOT NULL"), "id") for t in (vectors, queries))
+    buckets = _blocks(vectors.select("id", "vector", no_floor), BUCKET, f"{work_dir}/buckets").drop("floors", "lowest")
 
     def renamed(blocks: DataFrame) -> DataFrame:
         return blocks.select("dimension", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                             F.col("floors").alias("query_floors"))
+                             F.col("floors").alias("query_floors"), "lowest", F.col("longest").alias("longest_query"))
 
     blocks = renamed(_blocks(queries.select("id", "vector", no_floor), QUERIES, f"{work_dir}/queries"))
     # One bucket for each dimension.
@@ -150,7 +154,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, work_dir: str, k: int =
     groups = buckets.count() // BUCKETS_A_COPY + 1
     spread = buckets.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
     copied = blocks.withColumn("group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint"))))
-    found = _searched(spread.join(copied, ["dimension", "group"]), k)
+    # Buckets whose longest vector cannot reach any floor of a block are ruled out here.
+    hopeful = F.col("longest") * F.col("longest_query") * (1 + 1e-9) >= F.col("lowest")
+    found = _searched(spread.join(copied, ["dimension", "group"]).where(hopeful), k)
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -31,6 +31,7 @@ def test_odd_vectors(spark, tmp_path, monkeypatch):
     rows += [(i, rows[i % 3][1]) for i in range(500, 560)]  # repeated vectors tie
     rows += [(600, [0.0] * 6), (601, None), (602, [None] + [1.0] * 5), (650, [math.nan] * 6),
              (700, [math.inf] + [0.0] * 5), (750, [1.0, 2.0]), (751, [3.0, 1.0]), (800, []), (None, [1.0] * 6)]
+    rows += [rows[50], rows[50], rows[77]]  # repeated rows
     df = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
     as_float = [(i, v and [x if x is None else float(np.float32(x)) for x in v]) for i, v in rows]
     df.write.parquet(f"{tmp_path}/embeddings.parquet")
