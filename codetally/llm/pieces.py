@@ -31,9 +31,9 @@ from codetally.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Encoded words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # New words that are encoded side by side.
-WORDS_AT_ONCE = 1 << 15
+WORDS_AT_ONCE = 1 << 13
 # Slots for checked pairs of pieces, and the odd number that spreads pairs over them.
 PAIR_SLOT_BITS = 20
 PAIR_MULTIPLIER = 0x1E3779B97F4A7C15
@@ -253,7 +253,7 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join([raw[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
-def _groups(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str | None]]:
+def _groups(texts: pa.Array, size: int = 1 << 19) -> Iterator[list[str | None]]:
     """The texts in lists of about ``size`` characters."""
     group, n = [], 0
     for t in texts:
