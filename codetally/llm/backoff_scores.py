@@ -1,139 +1,166 @@
 """Language-model scores of documents by stupid backoff, as joins.
 
-The model is the corpus itself: how often each word follows each other one.  A
-document is scored by the counts of all other documents, so it cannot vouch for
-itself.
-
-Almost every word pair of a corpus is rare, so one row per pair would be mostly
-overhead.  Documents are hashed into blocks instead.  A block counts its
-n-grams and sends them, packed, to count tables partitioned by n-gram hash; each
-table sends the totals back, where they join the block's own n-grams and are
-summed per document.
+The model is the corpus itself: how often each run of up to three words occurs.
+A document is scored by the counts of all other documents, so it cannot vouch
+for itself.
+
+Almost every run of three words is rare, so one row per n-gram would be mostly
+overhead.  Documents are dealt into blocks instead.  A block counts its n-grams
+and sends them, packed, to count tables partitioned by n-gram hash; each table
+sends the totals back, where they join the block's own n-grams and are summed
+per document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetally.llm import words as W
+from codetally.llm.row_keys import keyed_rows
+from codetally.session import new_work_dir
 from codetally.sources.tables import read_table
 
+# Words of the longest n-grams.
+ORDER = 3
 # What a score is multiplied by for each step back to a shorter n-gram.
 BACKOFF = 0.4
 # Text that is counted at once; there are as many count tables as blocks.
 BLOCK_BYTES = 8 << 20
 
-# The n-gram of no words, which occurs once per word.  It sorts last.
-NO_WORDS = np.uint64(2**64 - 1)
+# N-grams of a count table are told apart by this many bytes of their hashes.  A
+# table has a few million n-grams at most, however many tables there are.
+KEY_BYTES = 5
 
 COUNTS = "block BIGINT, part INT, keys BINARY, n BINARY"
 TOTALS = "block BIGINT, part INT, n BINARY"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _pack(values: np.ndarray, size: int) -> bytes:
+    """The ``size`` lowest bytes of each value: all first bytes, then all second
+    ones, and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1)[:, :size].T.tobytes()
 
 
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(size, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :size] = planes.T
+    return values.view(np.int64).ravel()
 
 
-def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Three hashes of each word (with the word before it, of that one alone,
-    and of the word alone), one kind after the other, and the words' texts."""
-    pairs, before, alone, text, done = [], [], [], [], 0
+def _key_bits(parts: int) -> int:
+    return min(8 * KEY_BYTES, 64 - parts.bit_length())
+
+
+def _ngrams(texts: pa.ChunkedArray, order: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the n-grams that end at each word, first all single words, then all
+    pairs, and so on; and each word's text and place in it.  A key starts with the
+    number of its count table.  Where a text has too few words before, it is 0."""
+    keys, text, place, done = [[] for _ in range(order)], [], [], 0
+    bits = _key_bits(parts)
     for part in (part for chunk in texts.chunks for part in W.slices(chunk)):
         word = W.words(part)
-        hashes = W.span_hashes(part, word, lower=True)
-        context = np.zeros_like(hashes)  # 0 stands before the first word
-        context[1:] = np.where(word.text[1:] == word.text[:-1], hashes[:-1], 0)
-        context = W.mix(context + np.uint64(1))
-        pairs.append(W.mix(context + hashes))
-        before.append(context)
-        alone.append(hashes)
+        alone = gram = W.span_hashes(part, word, lower=True)
+        at = np.arange(len(alone)) - np.searchsorted(word.text, word.text)
+        for before in range(order):
+            if before:
+                gram = W.mix(W.mix(np.roll(gram, 1) + np.uint64(1)) + alone)
+            key = gram % np.uint64(parts) << np.uint64(bits) | gram >> np.uint64(64 - bits)
+            keys[before].append(np.where(at >= before, key, np.uint64(0)))
         text.append(word.text + done)
+        place.append(at)
         done += len(part)
-    none = [np.zeros(0, np.uint64)]
-    return np.concatenate(none + pairs + before + alone), np.concatenate([np.zeros(0, np.int64), *text])
+    none = np.zeros(0, np.int64)
+    return (np.concatenate([none.view(np.uint64), *(k for same in keys for k in same)]),
+            np.concatenate([none, *text]), np.concatenate([none, *place]))
 
 
-def _count_block(block: pa.Table, parts: int) -> pa.Table:
-    """How often each n-gram occurs in the block, in ranges of hashes."""
-    keys, text = _ngrams(block["text"])
+def _count_block(block: pa.Table, order: int, parts: int) -> pa.Table:
+    """How often each n-gram occurs in the block, one row for each count table."""
+    keys, text, _ = _ngrams(block["text"], order, parts)
     keys, n = np.unique(keys, return_counts=True)
-    keys, n = np.append(keys, NO_WORDS), np.append(n, len(text)).astype(np.int32)
-    bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+    bits = _key_bits(parts)
+    # The n-gram of no words occurs once per word.  It sorts last.
+    keys, n = np.append(keys, np.uint64((parts << bits) - 1)), np.append(n, len(text)).astype(np.int32)
+    bounds = np.arange(1, parts, dtype=np.uint64) << np.uint64(bits)
     edges = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
     used = np.flatnonzero(np.diff(edges))
     ranges = [slice(edges[i], edges[i + 1]) for i in used]
+    keys &= np.uint64((1 << bits) - 1)
     return pa.table({
         "block": pa.array([block["block"][0].as_py()] * len(used), pa.int64()), "part": pa.array(used, pa.int32()),
-        "keys": pa.array([_pack(keys[r]) for r in ranges], pa.binary()),
-        "n": pa.array([_pack(n[r]) for r in ranges], pa.binary()),
+        "keys": pa.array([_pack(keys[r], KEY_BYTES) for r in ranges], pa.binary()),
+        "n": pa.array([_pack(n[r], 4) for r in ranges], pa.binary()),
     })
 
 
 def _total_part(part: pa.Table) -> pa.Table:
     """The same rows, with the counts of all blocks in place of each one's."""
-    keys = [_unpack(k, np.uint64) for k in part["keys"].to_pylist()]
-    n = np.concatenate([_unpack(k, np.int32) for k in part["n"].to_pylist()])
+    keys = [_unpack(k, KEY_BYTES) for k in part["keys"].to_pylist()]
+    n = np.concatenate([_unpack(k, 4) for k in part["n"].to_pylist()])
     _, number = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(number, weights=n).astype(np.int64)[number]
     ends = np.cumsum([len(k) for k in keys])
-    packed = [_pack(t) for t in np.split(totals, ends[:-1])]
+    packed = [_pack(t, 8) for t in np.split(totals, ends[:-1])]
     return part.select(["block", "part"]).append_column("n", pa.array(packed, pa.binary()))
 
 
-def _score_block(block: pa.Table, totals: pa.Table, backoff: float) -> pa.Table:
-    block = block.sort_by("doc_id")
-    ids = pc.dictionary_encode(block["doc_id"].combine_chunks(), null_encoding="encode")
-    keys, text = _ngrams(block["text"])
-    doc = ids.indices.to_numpy()[text]
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], np.tile(doc, 3)[order]
-    # Equal n-grams now stand together, and among them those of each document.
+def _score_block(block: pa.Table, totals: pa.Table, order: int, parts: int, backoff: float) -> pa.Table:
+    keys, text, place = _ngrams(block["text"], order, parts)
+    by_key = np.argsort(keys, kind="stable")
+    keys, texts = keys[by_key], np.tile(text, order)[by_key]
+    # Equal n-grams now stand together, and among those of one length each text's.
     new_key = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    first = np.flatnonzero(new_key | np.append(True, docs[1:] != docs[:-1])[:len(keys)])
+    first = np.flatnonzero(new_key | np.append(True, texts[1:] != texts[:-1])[:len(keys)])
     size = np.diff(np.append(first, len(keys)))
-    everywhere = np.concatenate([_unpack(n, np.int64) for n in totals.sort_by("part")["n"].to_pylist()])
+    everywhere = np.concatenate([_unpack(n, 8) for n in totals.sort_by("part")["n"].to_pylist()])
     others = np.empty(len(keys))
-    others[order] = everywhere[np.cumsum(new_key) - 1] - np.repeat(size, size)
-    pair, before, alone = np.split(others, 3)
-    n_words = everywhere[-1]
-    score = np.where(
-        pair > 0, pair / np.maximum(before, 1), np.where(alone > 0, backoff * alone, backoff * backoff) / max(n_words, 1))
-    n = np.bincount(doc, minlength=len(ids.dictionary))
-    total = np.bincount(doc, weights=np.log10(score), minlength=len(n))
+    others[by_key] = everywhere[np.cumsum(new_key) - 1] - np.repeat(size, size)
+    others = others.reshape(order, -1)
+    n_words = max(everywhere[-1], 1)
+    longest = np.minimum(place + 1, order)
+    score = backoff ** longest / n_words
+    for before, count in enumerate(others):  # longer n-grams replace shorter ones
+        context = np.maximum(np.roll(others[before - 1], 1), 1) if before else n_words
+        known = (place >= before) & (count > 0)
+        score = np.where(known, backoff ** (longest - 1.0 - before) * count / context, score)
+    n = np.bincount(text, minlength=len(block))
+    total = np.bincount(text, weights=np.log10(score), minlength=len(block))
     return pa.table({
-        "doc_id": ids.dictionary, "n_words": pa.array(n, pa.int64()),
+        "doc_id": block["doc_id"], "n_words": pa.array(n, pa.int64()),
         "score": pa.array(total / np.maximum(n, 1), pa.float64(), mask=n == 0),
     })
 
 
-def backoff_scores(docs: DataFrame, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id, n_words, score``: the mean logarithm (base 10) of each word's
-    score after the one before it, by the counts of all other documents.
+def backoff_scores(
+    docs: DataFrame, work_dir: str, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``doc_id, n_words, score`` for each row: the mean logarithm (base 10) of each
+    word's score after the ``order - 1`` words before it, by the counts of all
+    other rows.
+
+    An n-gram that no other row has falls back to the one without its first word,
+    and a word that none has to a single count.  The first words of a text have
+    only shorter n-grams.  Texts without words have a null score.  Each row is a
+    document of its own, also where doc_ids repeat or are missing.
 
-    A pair that no other document has falls back to the word alone, and a word
-    that none has to a single count.  Texts without words have a null score;
-    rows that repeat a doc_id are scored as one document."""
+    ``docs`` is a table as read from Parquet files, or rows without any file,
+    which are written to ``work_dir`` first."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // block_bytes + 1
-    # A block depends on doc_id alone, so a task that is run again finds the
-    # same n-grams in it.
-    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"))
+    # A block follows from a row's place in its file, so a task that is run again
+    # finds the same n-grams in it, and no doc_id or text can crowd one.
+    texts = keyed_rows(docs.select("doc_id", "text"), work_dir).select(
+        "row.*", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block"))
 
     def count(block: pa.Table) -> pa.Table:
-        return _count_block(block, n_blocks)
+        return _count_block(block, order, n_blocks)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return _score_block(block, totals, backoff)
+        return _score_block(block, totals, order, n_blocks, backoff)
 
     totals = texts.groupBy("block").applyInArrow(count, COUNTS).groupBy("part").applyInArrow(_total_part, TOTALS)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
@@ -143,4 +170,4 @@ def backoff_scores(docs: DataFrame, backoff: float = BACKOFF, block_bytes: int =
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each document is predicted by all others."""
-    return backoff_scores(read_table(spark, tables_dir, "documents"))
+    return backoff_scores(read_table(spark, tables_dir, "documents"), new_work_dir(spark, "document_scores"))
