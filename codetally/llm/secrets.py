@@ -63,8 +63,18 @@ FOUND = (
     "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 )
 
+# Lengths of words that are counted in texts.
+WORD_SIZES = (4, 20)
+# The most frequent words that are ranked, and how often a word must occur.
+MAX_WORDS = 20_000
+MIN_COUNT = 20
+# As CONTEXT, for Java: what follows a credential name.
+_ASSIGNED = (
+    r"""(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|auth)[_-]?key|credentials?)"""
+    r"""["']?\x20*[:=]\x20*(?:"[^"\r\n]+"|'[^'\r\n]+'|[^\s"'<>,;]+)""")
+
 _NEXT_KEY = {(a, b) for row in KEY_ROWS for x, y in zip(row, row[1:], strict=False) for a, b in ((x, y), (y, x))}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+_COMMON = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
 
 
 # Sizes of the sets that characters are drawn from.
@@ -78,12 +88,10 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
     """The power of ten of the tries that the cheapest way to build ``value``
     takes.  Each part costs its own tries and a factor of two for the choice
     of where it ends.  A character that no part explains costs as many tries as
-    the sets of characters in ``value`` have members.  ``words`` maps lower-case words to their rank."""
+    the sets of characters in ``value`` have members.  ``words`` maps lower-case
+    words, of 20 letters at most, to their rank."""
     if words is None:
-        words = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-        longest = _LONGEST_WORD
-    else:
-        longest = max(map(len, words), default=0)
+        words = _COMMON
     lower, n = value.lower(), len(value)
     best = [0.0] + [math.inf] * n
     dates: dict[int, list[int]] = {}
@@ -110,7 +118,7 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
             capitals = value[start:end] != lower[start:end]
             in_word = min(in_word, best[start] + WORD_LETTER * WORD_LENGTH + part * (1 + capitals))
             cost = min(cost, in_word)
-        for start in range(max(0, end - longest), end):
+        for start in range(max(0, end - WORD_SIZES[1]), end):
             rank = words.get(lower[start:end])
             if rank:
                 capitals = value[start:end] != lower[start:end]
@@ -125,7 +133,24 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
     return best[n]
 
 
-def find_secrets(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
+def ranked_words(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> dict[str, int]:
+    """The most frequent words of all texts with their ranks, after ``COMMON_WORDS``.
+
+    Values of credentials are not counted, so that no password becomes a word by
+    being copied.  Equally frequent words rank by letters.  At most ``max_words``
+    short words reach the driver."""
+    letters = F.split(F.lower(F.regexp_replace("text", _ASSIGNED, " ")), r"\P{L}+")
+    counted = docs.select(F.explode(letters).alias("word")).where(F.length("word").between(*WORD_SIZES)).groupBy("word").count()
+    top = counted.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(max_words).collect()
+    ranks = dict(_COMMON)
+    for row in top:
+        ranks.setdefault(row.word, len(ranks) + 1)
+    return ranks
+
+
+def find_secrets(
+    text: str, min_guesses: float = MIN_GUESSES, words: dict[str, int] | None = None
+) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of every secret in order; kinds are numbered as in
     ``KINDS``, and positions are code points with an exclusive end."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
@@ -138,20 +163,21 @@ def find_secrets(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int,
         while at < len(known) and known[at][1] <= start:
             at += 1
         covered = any(a <= start and end <= b for a, b in known[at:at + 3])
-        if not covered and guess_cost(text[start:end]) >= min_guesses:
+        if not covered and guess_cost(text[start:end], words) >= min_guesses:
             found.append((start, 3, end))
     return sorted(found)
 
 
-def secrets(text: Column | str, min_guesses: float = MIN_GUESSES) -> Column:
+def secrets(text: Column | str, min_guesses: float = MIN_GUESSES, words: dict[str, int] | None = None) -> Column:
     """Counts by kind and all spans of each text's secrets (see ``FOUND``); a
-    null or empty text has none.  Spans of different kinds may overlap."""
+    null or empty text has none.  Spans of different kinds may overlap.  ``words``
+    are those that make a value easy to guess (see ``ranked_words``)."""
 
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array) -> pa.Array:
         texts = pc.fill_null(texts, "")
         hinted = pc.match_substring_regex(texts, HINT)
-        found = [find_secrets(t.as_py(), min_guesses) if h.as_py() else []
+        found = [find_secrets(t.as_py(), min_guesses, words) if h.as_py() else []
                  for t, h in zip(texts, hinted, strict=True)]
         counts = [pa.array([sum(s[1] == k for s in one) for one in found], pa.int64()) for k in range(4)]
         spans = pa.array(
@@ -168,9 +194,10 @@ def _joined(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's secrets: counts, spans, and a digest of the known shapes'."""
+    """Every document's secrets: counts, spans, and a digest of the known shapes'.
+    Words that are frequent in the documents make a value easy to guess."""
     docs = read_table(spark, tables_dir, "documents")
-    found = docs.select("doc_id", secrets("text").alias("found")).select("doc_id", "found.*")
+    found = docs.select("doc_id", secrets("text", words=ranked_words(docs)).alias("found")).select("doc_id", "found.*")
     known = F.filter("spans", lambda s: s["kind"] != "value")
     return found.select(
         "doc_id", "n_assign", "n_access", "n_hex",
