@@ -55,9 +55,9 @@ def _key_bits(parts: int) -> int:
     return min(8 * KEY_BYTES, 64 - parts.bit_length())
 
 
-def _ngrams(texts: pa.ChunkedArray, order: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the n-grams that end at each word, first all single words, then all
-    pairs, and so on; and each word's text and place in it.  A key starts with the
+def _ngrams(texts: pa.ChunkedArray, order: int, parts: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Keys of the n-grams that end at each word, one array for single words, one for
+    pairs, and so on; and each word's text and place in it, which is ``order`` at most.  A key starts with the
     number of its count table.  Where a text has too few words before, it is 0."""
     keys, text, place, done = [[] for _ in range(order)], [], [], 0
     bits = _key_bits(parts)
@@ -70,17 +70,23 @@ def _ngrams(texts: pa.ChunkedArray, order: int, parts: int) -> tuple[np.ndarray,
                 gram = W.mix(W.mix(np.roll(gram, 1) + np.uint64(1)) + alone)
             key = gram % np.uint64(parts) << np.uint64(bits) | gram >> np.uint64(64 - bits)
             keys[before].append(np.where(at >= before, key, np.uint64(0)))
-        text.append(word.text + done)
-        place.append(at)
+        text.append((word.text + done).astype(np.int32))
+        place.append(np.minimum(at, order).astype(np.int32))
         done += len(part)
-    none = np.zeros(0, np.int64)
-    return (np.concatenate([none.view(np.uint64), *(k for same in keys for k in same)]),
-            np.concatenate([none, *text]), np.concatenate([none, *place]))
+    none = [np.zeros(0, np.int32)]
+    return ([np.concatenate([np.zeros(0, np.uint64), *same]) for same in keys],
+            np.concatenate(none + text), np.concatenate(none + place))
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where a run of equal values starts."""
+    return np.append(True, values[1:] != values[:-1])[:len(values)]
 
 
 def _count_block(block: pa.Table, order: int, parts: int) -> pa.Table:
     """How often each n-gram occurs in the block, one row for each count table."""
     keys, text, _ = _ngrams(block["text"], order, parts)
+    keys = np.concatenate(keys)
     keys, n = np.unique(keys, return_counts=True)
     bits = _key_bits(parts)
     # The n-gram of no words occurs once per word.  It sorts last.
@@ -110,23 +116,28 @@ def _total_part(part: pa.Table) -> pa.Table:
 
 def _score_block(block: pa.Table, totals: pa.Table, order: int, parts: int, backoff: float) -> pa.Table:
     keys, text, place = _ngrams(block["text"], order, parts)
-    by_key = np.argsort(keys, kind="stable")
-    keys, texts = keys[by_key], np.tile(text, order)[by_key]
-    # Equal n-grams now stand together, and among those of one length each text's.
-    new_key = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    first = np.flatnonzero(new_key | np.append(True, texts[1:] != texts[:-1])[:len(keys)])
-    size = np.diff(np.append(first, len(keys)))
+    counted = np.concatenate(keys)
+    counted.sort()
+    counted = counted[_starts(counted)]
     everywhere = np.concatenate([_unpack(n, 8) for n in totals.sort_by("part")["n"].to_pylist()])
-    others = np.empty(len(keys))
-    others[by_key] = everywhere[np.cumsum(new_key) - 1] - np.repeat(size, size)
-    others = others.reshape(order, -1)
     n_words = max(everywhere[-1], 1)
     longest = np.minimum(place + 1, order)
     score = backoff ** longest / n_words
-    for before, count in enumerate(others):  # longer n-grams replace shorter ones
-        context = np.maximum(np.roll(others[before - 1], 1), 1) if before else n_words
-        known = (place >= before) & (count > 0)
-        score = np.where(known, backoff ** (longest - 1.0 - before) * count / context, score)
+    others = None
+    # One length at a time, to hold little at once; longer n-grams replace shorter ones.
+    for before in range(order):
+        by_key = np.argsort(keys[before], kind="stable")
+        same = keys[before][by_key]
+        keys[before] = None
+        # Equal n-grams now stand together, and among them those of each text.
+        new_key = _starts(same)
+        total = everywhere[np.searchsorted(counted, same[new_key])]
+        own = np.diff(np.append(np.flatnonzero(new_key | _starts(text[by_key])), len(same)))
+        count = np.empty(len(same), np.int64)
+        count[by_key] = total[np.cumsum(new_key) - 1] - np.repeat(own, own)
+        context = np.maximum(np.roll(others, 1), 1) if before else n_words
+        score = np.where((place >= before) & (count > 0), backoff ** (longest - 1.0 - before) * count / context, score)
+        others = count
     n = np.bincount(text, minlength=len(block))
     total = np.bincount(text, weights=np.log10(score), minlength=len(block))
     return pa.table({
