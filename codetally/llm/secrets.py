@@ -141,10 +141,12 @@ def ranked_words(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     short words reach the driver."""
     letters = F.split(F.lower(F.regexp_replace("text", _ASSIGNED, " ")), r"\P{L}+")
     counted = docs.select(F.explode(letters).alias("word")).where(F.length("word").between(*WORD_SIZES)).groupBy("word").count()
-    top = counted.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(max_words).collect()
+    top = counted.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(max_words)
+    # Collected as one row, the tasks' own most frequent words are merged by a task and not by the driver.
+    words = top.agg(F.collect_list(F.struct("count", "word"))).first()[0]
     ranks = dict(_COMMON)
-    for row in top:
-        ranks.setdefault(row.word, len(ranks) + 1)
+    for _, word in sorted(words, key=lambda w: (-w[0], w[1])):
+        ranks.setdefault(word, len(ranks) + 1)
     return ranks
 
 
