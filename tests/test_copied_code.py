@@ -133,3 +133,13 @@ def test_shared_code_and_families(spark, landed):
     got = {r.repository_url: tuple(r)[1:] for r in batch.repo_families(spark, folder).collect()}
     assert got == {u: (len(blocks[u]), f, sizes[f]) for u, f in family.items()}
     assert max(sizes.values()) >= 12 and len(sizes) > 10
+
+
+def test_families_compare_mirrors_once(spark, landed, tmp_path):
+    """Made-up mirrors: only one repository of each set of blocks is compared with others."""
+    text = "\n".join(f"a{i} = {i}" for i in range(40))
+    repositories = {f"m/{i}": [text] for i in range(9)} | {"m/fork": [text + "\nb = 1"], "m/own": ["c = 1\nd = 2\ne = 3\nf = 4"]}
+    folder, _ = landed(repositories, copies=(2,))
+    got = {r.repository_url: tuple(r)[1:] for r in batch.repo_families(spark, folder, str(tmp_path / "out")).collect()}
+    assert got == {u: (37, "m/0", 10) for u in repositories} | {"m/fork": (38, "m/0", 10), "m/own": (1, "m/own", 1)}
+    assert spark.read.parquet(str(tmp_path / "out/common_blocks")).count() == 2 * 37
