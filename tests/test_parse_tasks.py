@@ -1,4 +1,4 @@
-"""Parsing is dealt out by the number of files and holds few trees at once."""
+"""Parsing is dealt out by the splits of the scan and holds few trees at once."""
 
 import pyarrow as pa
 import pytest
@@ -9,11 +9,11 @@ from codetally.operators import files as P
 SCHEMA = "file_id BIGINT, repository_url STRING, path STRING, entry_type STRING, content BINARY"
 
 
-def test_tasks_grow_with_the_files(spark, tmp_path):
+def test_tasks_grow_with_the_splits(spark, tmp_path):
     rows = [(i, "r", f"f{i}.py", "file", b"x = 1\n" * 500) for i in range(200)]
     spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(str(tmp_path / "t"))
-    files = P.files_to_parse(spark.read.parquet(str(tmp_path / "t")), task_files=4)
-    assert files.rdd.getNumPartitions() == 200 // 4
+    files = P.files_to_parse(landed := spark.read.parquet(str(tmp_path / "t")), tasks_a_split=50)
+    assert files.rdd.getNumPartitions() == 50 * landed.rdd.getNumPartitions()
     assert sorted(r.file_id for r in files.select("file_id").collect()) == list(range(200))
 
 
