@@ -53,7 +53,7 @@ def analyze_messages(messages: DataFrame, source_files: DataFrame, stdlib: DataF
     urls = queued_urls(messages)
     wanted = urls.select("repository_url").where(F.col("repository_url").isNotNull()).distinct()
     landed = landed_rows_of(source_files, wanted)
-    parsed = X.parse_coded(P.cleaned_files(P.files_to_parse(landed)))
+    parsed = X.parse_coded(P.cleaned_files(P.files_to_parse(landed, task_bytes=None)))
     stats = M.file_stats(parsed, stdlib)
     return R.zero_filled(urls, R.repo_metrics(stats))
 

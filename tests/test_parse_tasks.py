@@ -17,6 +17,17 @@ def test_tasks_grow_with_the_splits(spark, tmp_path):
     assert sorted(r.file_id for r in files.select("file_id").collect()) == list(range(200))
 
 
+def test_tasks_grow_with_the_size_of_the_splits(spark, tmp_path):
+    landed = spark.range(48_000).selectExpr(
+        "id AS file_id", "'r' AS repository_url", "concat('f', id, '.py') AS path", "'file' AS entry_type",
+        "unhex(repeat(sha2(string(id), 512), 16)) AS content")
+    landed.coalesce(1).write.option("compression", "none").parquet(str(tmp_path / "t"))  # 49 MB
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    files = P.files_to_parse(spark.read.parquet(str(tmp_path / "t")), tasks_a_split=1)
+    assert 48 <= files.rdd.getNumPartitions() <= 52
+    assert files.count() == 48_000 and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 @pytest.mark.parametrize("udf", [facts.coded_facts_udf, facts.syntax_nodes_udf, facts.function_shapes_udf])
 def test_a_batch_is_parsed_in_slices(udf):
     text = "def f(a):\n    return a\n" * (facts.SLICE_BYTES // 23 + 1)
