@@ -1,4 +1,7 @@
-"""Parsing is dealt out by the splits of the scan and holds few trees at once."""
+"""Parsing is dealt out by the splits of the scan, holds few trees at once and leaves no names behind."""
+
+import os
+import sys
 
 import pyarrow as pa
 import pytest
@@ -42,3 +45,17 @@ def test_documented_facts_are_parsed_in_slices():
     parts = list(facts.documented_facts_udf.func(iter([(plain, rewritten)])))
     assert [p.to_pylist()[-1]["variant"] for p in parts] == ["plain", "plain"]
     assert parts[1].to_pylist()[0]["variant"] == "rewritten"
+
+
+@pytest.mark.parametrize("udf", [facts.coded_facts_udf, facts.syntax_nodes_udf, facts.function_shapes_udf])
+def test_a_worker_keeps_no_parsed_names(udf):
+    texts = pa.array([f"{udf.func.__name__}_{i} = 1" for i in range(5000)])
+    before = sys.getunicodeinternedsize()
+    assert sum(len(part) for part in udf.func(iter([texts]))) == 5000
+    assert sys.getunicodeinternedsize() - before < 1000
+
+
+def test_a_parsing_process_that_dies_fails_the_task():
+    with pytest.raises(RuntimeError, match="exit code 3"):
+        list(facts._parse_apart(lambda rows: os._exit(3) if rows == [("b",)] else pa.array(["a"]),
+                                [(pa.array(["a"]),), (pa.array(["b"]),)], pa.string()))
