repo_shared_code: count shared blocks by subtraction

Symptom: repo_shared_code read its table of code blocks three times and shuffled it again for each count.
Evidence: Over a 0.07 GB source_files table it read 21,942,108 rows and shuffled 798 MB; the blocks were written, counted, grouped and then joined to the list of common ones.
Fix: Count the blocks and files that only one repository has and subtract them from its total. This needs no join and no written copy of the blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3228 -> 3082 s, shuffle 9.16 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 3.47 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 20048 -> 16433 s, shuffle 57.95 -> 44.03 GB, spill 0.00 -> 0.00 GB, read 44.19 -> 21.36 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 675 -> 503 MB; with hot keys, at 1 GB of input CPU 3412 -> 2903 s, shuffle 9.16 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 3.47 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -259,8 +259,7 @@ def repo_shared_code(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Per repository, how much of its code also occurs in other repositories."""
     out_dir = out_dir or new_work_dir(spark, "repo_shared_code")
     files = write_table(shared_code.file_digests(reports.parsed_files(spark, folder)), f"{out_dir}/files")
-    blocks = write_table(shared_code.repository_blocks(files), f"{out_dir}/blocks")
-    return shared_code.repo_shared_code(_t(spark, folder, "source_files"), files, blocks)
+    return shared_code.repo_shared_code(_t(spark, folder, "source_files"), files, shared_code.repository_blocks(files))
 
 
 def repo_families(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from codetally.operators import shared_code
 from codetally.plans import batch
 
 SCHEMA = ("file_id BIGINT, attempt_id BIGINT, repository_url STRING, path STRING, "
@@ -135,6 +136,21 @@ def test_shared_code_and_families(spark, landed):
     assert max(sizes.values()) >= 12 and len(sizes) > 10
 
 
+def test_shared_code_reads_blocks_without_joining_them(spark):
+    """Blocks and files of made-up repositories, one without a URL: it shares with nobody."""
+    files = spark.createDataFrame(
+        [("r/a", b"1", [b"x", b"y"]), ("r/a", b"1", [b"x"]), ("r/b", b"2", [b"y", b"z"]), ("r/b", b"3", []),
+         (None, b"3", [b"z", b"n"]), (None, b"4", [b"n"]), ("r/c", b"2", [b"y"])],
+        "repository_url STRING, lines BINARY, blocks ARRAY<BINARY>")
+    repositories = spark.createDataFrame([("r/a",), ("r/b",), ("r/b",), ("r/c",), ("r/none",), (None,)], "repository_url STRING")
+    shared = shared_code.repo_shared_code(repositories, files, shared_code.repository_blocks(files))
+    assert {r[0]: tuple(r)[1:] for r in shared.collect()} == {
+        "r/a": (2, 1, 50.0, 2, 0), "r/b": (2, 1, 50.0, 2, 1), "r/c": (1, 1, 100.0, 1, 1),
+        "r/none": (0, 0, 0.0, 0, 0), None: (0, 0, 0.0, 0, 0)}
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan and plan.count("Generate explode") == 2
+
+
 def test_families_compare_mirrors_once(spark, landed, tmp_path):
     """Made-up mirrors: only one repository of each set of blocks is compared with others."""
     text = "\n".join(f"a{i} = {i}" for i in range(40))
