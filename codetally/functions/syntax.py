function_clones: write the shapes of functions only, by known fields

Symptom: function_clones spent most of its CPU time in Python, far more than parsing the files takes.
Evidence: Over a 0.07 GB source_files table 3603 of 4056 CPU seconds per GB were Python's. In one process, walking the trees of 3054 files took 8.1 s after 2.4 s of parsing: each node's fields were looked up anew, and code outside functions was written too.
Fix: Find the functions by their statements first, then write only those, with the fields of each node type looked up once. Texts without the word "def" are not sent to Python.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3510 -> 1579 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 238 -> 238 MB; at 6 GB of input CPU 22741 -> 9105 s, shuffle 10.57 -> 10.57 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 9.94 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 381 -> 381 MB; with hot keys, at 1 GB of input CPU 4232 -> 1816 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 238 -> 238 MB.

@@ -342,48 +342,75 @@ def add_nodes(
     node_id.extend(range(number))
 
 
-def _shape_parts(node: ast.AST) -> list[tuple[str, list]]:
-    """The fields of a node that hold nodes, each with its entries.  An absent
-    entry of a list is kept as None; names and values are left out."""
-    parts = []
-    for name, value in ast.iter_fields(node):
-        entries = value if isinstance(value, list) else [value]
-        kept = [v for v in entries if isinstance(v, ast.AST) or (v is None and isinstance(value, list))]
-        if kept:
-            parts.append((name, kept))
-    return parts
+# Per node class: its name, whether it is a statement, and the fields that can hold nodes.
+_SHAPE_CLASSES: dict[type, tuple[str, bool, tuple[str, ...]]] = {}
+
+
+def _shape_class(t: type) -> tuple[str, bool, tuple[str, ...]]:
+    """What ``_SHAPE_CLASSES`` has of a node class.  ``ctx`` is left out: whether an
+    expression is read, assigned or deleted follows from where it stands."""
+    types = getattr(t, "_field_types", None)
+    fields = tuple(f for f in t._fields if f != "ctx" and (types is None or _holds_nodes(types.get(f), but=())))
+    known = _SHAPE_CLASSES[t] = t.__name__, issubclass(t, ast.stmt), fields
+    return known
+
+
+def _reached_functions(tree: ast.AST) -> tuple[list[ast.FunctionDef], set[ast.FunctionDef]]:
+    """The reached non-async functions that no other one holds, and all reached ones."""
+    outermost: list[ast.FunctionDef] = []
+    reached: set[ast.FunctionDef] = set()
+    stack: list[tuple[ast.AST, bool]] = [(tree, False)]
+    while stack:
+        node, inside = stack.pop()
+        if isinstance(node, ast.FunctionDef):
+            reached.add(node)
+            if not inside:
+                outermost.append(node)
+            inside = True
+        for name in _FOLLOWED.get(type(node), _STATEMENT_FIELDS):
+            stack.extend((child, inside) for child in getattr(node, name, ()))
+    return outermost, reached
 
 
 def function_shapes(text: str) -> list[dict]:
     """Every reached non-async ``def`` with the number of statements inside it and
-    a digest of its shape: the types of its nodes, by field and in order."""
-    tokens: list[str] = []
+    a digest of its shape: the types of its nodes, by field and in order.
+
+    A node is written as its type and the length of each of its lists, then its
+    entries; an absent one is a dash.  Only functions are written, not what is around them."""
+    outermost, reached = _reached_functions(ast.parse(text))
     functions: list[dict] = []
+    tokens: list[str] = []
     n_statements = 0
-    # A node to enter, with whether it is reached; text to write; or a function to close.
-    stack: list[tuple[ast.AST, bool] | str | tuple[dict, int, int]] = [(ast.parse(text), True)]
+    # Nodes to write, or a function to close: its node, first token and statements before.
+    stack: list = outermost
+    pop, push, extend, write, classes = stack.pop, stack.append, stack.extend, tokens.append, _SHAPE_CLASSES
     while stack:
-        item = stack.pop()
-        if isinstance(item, str):
-            tokens.append(item)
+        node = pop()
+        if node is None:
+            write("-")
             continue
-        if isinstance(item[0], dict):
-            function, first, before = item
-            function["n_statements"] = n_statements - before
-            function["shape"] = hashlib.sha256("".join(tokens[first:]).encode()).digest()
-            functions.append(function)
+        t = type(node)
+        if t is tuple:
+            function, first, before = node
+            shape = hashlib.sha256(" ".join(tokens[first:]).encode())
+            # A function around this one takes over the digest.
+            tokens[first:] = [shape.hexdigest()]
+            functions.append({
+                "lineno": function.lineno, "col": function.col_offset, "name": function.name,
+                "n_statements": n_statements - before, "shape": shape.digest()})
             continue
-        node, reached = item
-        n_statements += isinstance(node, ast.stmt)
-        if reached and isinstance(node, ast.FunctionDef):
-            stack.append(({"lineno": node.lineno, "col": node.col_offset, "name": node.name}, len(tokens), n_statements))
-        tokens.append(f"({type(node).__name__}")
-        followed = _FOLLOWED.get(type(node))
-        inside: list[tuple[ast.AST, bool] | str] = []
-        for name, entries in _shape_parts(node):
-            inside.append(f" {name}:")
-            child_reached = reached and (followed is None or name in followed)
-            inside += ["-" if v is None else (v, child_reached) for v in entries]
-        stack.append(")")
-        stack.extend(reversed(inside))
+        name, is_statement, fields = classes.get(t) or _shape_class(t)
+        if is_statement:
+            n_statements += 1
+            if t is ast.FunctionDef and node in reached:
+                push((node, len(tokens), n_statements))
+        write(name)
+        for field in fields:
+            value = getattr(node, field)
+            if type(value) is list:
+                write(str(len(value)))
+                extend(value)
+            else:
+                push(value)
     return functions

@@ -323,8 +323,9 @@ def syntax_nodes(cleaned: DataFrame) -> DataFrame:
 
 
 def function_shapes(cleaned: DataFrame) -> DataFrame:
-    """One row per reached function of every file that parses, with its shape."""
-    to_parse = F.when(F.col("pre_status").isNull(), F.col("cleaned"))
+    """One row per reached function of every file that parses, with its shape.
+    A text without the word ``def`` has none and is not parsed."""
+    to_parse = F.when(F.col("pre_status").isNull() & F.contains("cleaned", F.lit("def")), F.col("cleaned"))
     rows = cleaned.select("file_id", "repository_url", F.inline_outer(function_shapes_udf(to_parse)))
     return rows.where(F.col("lineno").isNotNull())
 

@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from codetally.operators import shared_code
+from codetally.functions import syntax
+from codetally.operators import facts, shared_code
 from codetally.plans import batch
 
 SCHEMA = ("file_id BIGINT, attempt_id BIGINT, repository_url STRING, path STRING, "
@@ -80,6 +81,30 @@ def test_function_clones(spark, landed):
     assert {r[4] for r in expected} == {"f", "g", "inner", "nested", "outer", "other"}
 
 
+def test_shapes_of_reached_functions():
+    text = ("for a in b:\n    def one(p):\n        x = 1\n        def inner(): return x\nelse:\n    def two(p):\n        x = 1\n"
+            "async def three():\n    def four(q, *, r=2):\n        y = {**q}\n    def five(q):\n        y = 'b'\n        def within(): return 3\n"
+            "class C:\n    def six(s):\n        t = 5\n        def last(): return s\n")
+    found = {f["name"]: f for f in syntax.function_shapes(text)}
+    assert {name: f["n_statements"] for name, f in found.items()} == {
+        "one": 3, "inner": 1, "four": 1, "five": 3, "within": 1, "six": 3, "last": 1}
+    assert found["one"]["shape"] == found["six"]["shape"] != found["five"]["shape"]
+    assert found["inner"]["shape"] == found["last"]["shape"] != found["within"]["shape"]
+
+
+def test_texts_without_functions_are_not_parsed(spark):
+    """Made-up cleaned texts: broken, settled before the parse, without a URL, and repeated."""
+    function = "def f():\n    return 1"
+    cleaned = spark.createDataFrame(
+        [(1, "r/a", function, None), (1, "r/a", function, None), (2, None, function, None), (3, "r/a", "undefined = 1", None),
+         (4, "r/a", "x = 1", None), (5, "r/a", "def f(", None), (6, "r/a", "", "empty"), (7, "r/a", None, "decode_error")],
+        "file_id BIGINT, repository_url STRING, cleaned STRING, pre_status STRING")
+    shapes = facts.function_shapes(cleaned)
+    assert sorted((r.file_id, r.repository_url, r.lineno, r.name, r.n_statements) for r in shapes.collect()) == [
+        (1, "r/a", 1, "f", 1), (1, "r/a", 1, "f", 1), (2, None, 1, "f", 1)]
+    assert "Contains(cleaned" in shapes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def code_blocks(text):
     lines = [re.sub(" ", "", line.strip()) for line in text.splitlines() if line.strip()]
     lines = [line for line in lines if not line.startswith("#")]
